@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellqc.functions import cell_id
-from cellqc.operators.audit import entry_quality, late_entries, metadata_audit, sample_metadata
+from cellqc.operators.audit import entry_quality, late_entries, sample_metadata
+from cellqc.operators.audit import metadata_audit as metadata_audit_table
 from cellqc.operators.celltype import classify_cells
 from cellqc.operators.cutoffs import apply_cutoffs, default_pass, threshold_report
 from cellqc.operators.features import (
@@ -213,10 +214,10 @@ def approx_metric_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return approx_quantiles(metrics_of(inp, gathered(inp)))
 
 
-def metadata_audit_job(spark: SparkSession, folder: str) -> DataFrame:
+def metadata_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Samples whose metadata key is repeated, missing or not on the sheet."""
     inp = Inputs(spark, folder)
-    return metadata_audit(inp.sample_sheet, inp.sample_meta)
+    return metadata_audit_table(inp.sample_sheet, inp.sample_meta)
 
 
 def entry_quality_report(spark: SparkSession, folder: str) -> DataFrame:
