@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes. Adaptive execution re-plans joins from measured
@@ -55,3 +58,21 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into the shared checkpoint folder (survives executor loss)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def iterative_planning(spark: SparkSession) -> Iterator[None]:
+    """Planner settings for loops that feed a checkpointed result into the next round.
+
+    A checkpointed DataFrame keeps the constraints inferred for the plan that
+    produced it; round after round they pile up and planning time grows
+    geometrically. Constraint propagation is switched off inside the loop and
+    restored afterwards.
+    """
+    key = "spark.sql.constraintPropagation.enabled"
+    before = spark.conf.get(key, "true")
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
