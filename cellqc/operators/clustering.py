@@ -44,8 +44,8 @@ def _modularity_clusters(
     edges: DataFrame,
     resolutions: tuple[float, ...] = (0.2,),
     by: tuple[str, ...] = ("sample_id",),
-    max_rounds: int = 30,
-    max_split_rounds: int = 60,
+    max_rounds: int = 15,
+    max_split_rounds: int = 30,
 ) -> DataFrame:
     """Cluster every group's graph at every resolution.
 
