@@ -55,6 +55,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return found
 
 
+def work_folder(spark: SparkSession, name: str) -> str:
+    """A new folder name under the shared checkpoint folder for one run of a job."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
@@ -65,7 +70,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     round after round those estimates multiply until planning stalls.
     """
     spark = df.sparkSession
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/cellqc-{uuid.uuid4().hex}"
+    folder = work_folder(spark, "cellqc")
     df.write.parquet(folder)
     return spark.read.parquet(folder)
 
