@@ -9,8 +9,11 @@ nodes may move: node ``i`` in community ``C`` joins the neighbouring community
 (``w(i, D)``: edge weight from ``i`` into ``D``; ``k_i``: weighted degree;
 ``tot(D)``: total degree of ``D`` without ``i``; ``2m``: total degree of the
 group), if that beats staying. Moving only half the nodes per round keeps
-simultaneous moves from oscillating. Rounds stop when nothing moves or after
-``max_rounds``. Communities are then split into connected pieces by
+simultaneous moves from oscillating. Rounds stop when no node would gain by
+moving, or after
+``max_rounds``. As in Louvain, communities then become the nodes of a
+contracted graph and local moving repeats there (up to ``max_levels``).
+Communities are finally split into connected pieces by
 propagating the smallest member id along intra-community edges, so the
 cluster id is the smallest member of each connected piece.
 
@@ -46,29 +49,59 @@ def _modularity_clusters(
     by: tuple[str, ...] = ("sample_id",),
     max_rounds: int = 15,
     max_split_rounds: int = 30,
+    max_levels: int = 3,
 ) -> DataFrame:
     """Cluster every group's graph at every resolution.
 
     ``edges`` holds both directions ``(by..., src, dst, weight)``. Returns
     ``(by..., resolution, node, cluster_id)`` with ``cluster_id`` the smallest
     node id of the node's cluster.
+
+    Levels as in Louvain: local moving until stable, then every community
+    becomes one node of a contracted graph (weights between communities
+    summed, internal weight kept as a self-loop) and local moving repeats on
+    it, so communities that no single-node move could merge are merged there.
     """
     by = list(by)
-    # every round joins the edge table; materialise it once so rounds never recompute its lineage
-    edges = cut_lineage(edges.select(*by, "src", "dst", "weight"))
-    degree = edges.groupBy(*by, "src").agg(F.sum("weight").alias("k")).withColumnRenamed("src", "node")
-    total = degree.groupBy(*by).agg(F.sum("k").alias("m2"))
-    nodes = cut_lineage(degree.join(F.broadcast(total), by))
-    labels = _with_resolutions(nodes.select(*by, "node"), resolutions).withColumn("label", F.col("node"))
-    labels = cut_lineage(labels)
     keys = [*by, "resolution"]
+    base = cut_lineage(edges.select(*by, "src", "dst", "weight"))
+    level_edges = cut_lineage(_with_resolutions(base, resolutions))
+    assign = None
+    for level in range(max_levels):
+        labels = _local_moving(level_edges, keys, max_rounds, level)
+        if assign is None:
+            assign = labels.select(*keys, "node", "label")
+        else:
+            assign = assign.join(
+                labels.select(*keys, F.col("node").alias("label"), F.col("label").alias("up")), [*keys, "label"]
+            ).select(*keys, "node", F.col("up").alias("label"))
+        assign = cut_lineage(assign)
+        merged = labels.filter(F.col("node") != F.col("label")).limit(1).count()
+        if merged == 0 or level == max_levels - 1:
+            break
+        m = labels.select(*keys, "node", "label")
+        level_edges = cut_lineage(
+            level_edges.join(m.withColumnRenamed("node", "src").withColumnRenamed("label", "ls"), [*keys, "src"])
+            .join(m.withColumnRenamed("node", "dst").withColumnRenamed("label", "ld"), [*keys, "dst"])
+            .groupBy(*keys, F.col("ls").alias("src"), F.col("ld").alias("dst"))
+            .agg(F.sum("weight").alias("weight"))
+        )
+    return split_components(base, assign, by, max_split_rounds)
+
+
+def _local_moving(edges: DataFrame, keys: list[str], max_rounds: int, level: int) -> DataFrame:
+    """Hashed half-moves to the best neighbouring community until nothing moves."""
+    degree = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("k")).withColumnRenamed("src", "node")
+    total = degree.groupBy(*keys).agg(F.sum("k").alias("m2"))
+    nodes = cut_lineage(degree.join(F.broadcast(total), keys))
+    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")))
+    # a node's own self-loop is not an edge into any community
+    links = edges.filter(F.col("src") != F.col("dst"))
     for rnd in range(max_rounds):
-        with_k = labels.join(nodes, [*by, "node"])
+        with_k = labels.join(nodes, [*keys, "node"])
         tot = with_k.groupBy(*keys, "label").agg(F.sum("k").alias("tot"))
         nbr = (
-            edges.join(
-                labels.select(*keys, F.col("node").alias("dst"), F.col("label").alias("nlabel")), [*by, "dst"]
-            )
+            links.join(labels.select(*keys, F.col("node").alias("dst"), F.col("label").alias("nlabel")), [*keys, "dst"])
             .groupBy(*keys, "src", "nlabel")
             .agg(F.sum("weight").alias("w_in"))
             .withColumnRenamed("src", "node")
@@ -98,26 +131,26 @@ def _modularity_clusters(
             F.max("gain").alias("best_gain"),
             F.max(F.when(F.col("nlabel") == F.col("label"), F.col("gain"))).alias("stay_gain"),
         )
-        active = (F.abs(F.xxhash64(F.col("node"), F.lit(rnd))) % F.lit(2)) == F.lit(0)
+        active = (F.abs(F.xxhash64(F.col("node"), F.lit(rnd), F.lit(level))) % F.lit(2)) == F.lit(0)
+        wants = (
+            F.col("best_gain").isNotNull()
+            & (F.col("best_gain") > F.coalesce(F.col("stay_gain"), F.col("stay_alone")) + F.lit(1e-12))
+            & (F.col("best_label") != F.col("label"))
+        )
         moved = stay.join(best, [*keys, "node"], "left").select(
             *keys,
             "node",
             "label",
-            F.when(
-                active
-                & F.col("best_gain").isNotNull()
-                & (F.col("best_gain") > F.coalesce(F.col("stay_gain"), F.col("stay_alone")) + F.lit(1e-12)),
-                F.col("best_label"),
-            )
-            .otherwise(F.col("label"))
-            .alias("new_label"),
+            F.when(active & wants, F.col("best_label")).otherwise(F.col("label")).alias("new_label"),
+            F.coalesce(wants, F.lit(False)).alias("wants"),
         )
         moved = cut_lineage(moved)
-        n_changed = moved.filter(F.col("new_label") != F.col("label")).limit(1).count()
+        # stable when no node, active or not, would gain by moving
+        unstable = moved.filter("wants").limit(1).count()
         labels = moved.select(*keys, "node", F.col("new_label").alias("label"))
-        if n_changed == 0 and rnd > 0:
+        if unstable == 0:
             break
-    return split_components(edges, labels, by, max_split_rounds)
+    return labels
 
 
 def split_components(edges: DataFrame, labels: DataFrame, by: list[str], max_rounds: int = 60) -> DataFrame:
