@@ -18,7 +18,6 @@ stage also skips samples already stored.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,10 +43,6 @@ RUN_MODES = {
 GATHER_COLUMNS = ("sample_id", "barcode", "gene_id", *COUNT_COLUMNS)
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def stage_done(spark: SparkSession, path: str) -> bool:
     """Whether a stored stage table is complete (its ``_SUCCESS`` marker exists)."""
     jvm = spark.sparkContext._jvm
@@ -94,10 +89,11 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
 
     def gather_stage() -> DataFrame:
         path = f"{run_dir}/gather"
-        stored = []
-        if os.path.isdir(_local(path)):
-            stored = [d.split("=", 1)[1] for d in os.listdir(_local(path)) if d.startswith("sample_id=")]
-        sheet = inp.sample_sheet.filter(~F.col("sample_id").isin(*stored)) if stored else inp.sample_sheet
+        sheet = inp.sample_sheet
+        if stage_done(spark, path):
+            # samples already stored are not gathered again (partition values come from the file listing)
+            stored = spark.read.parquet(path).select("sample_id").distinct()
+            sheet = sheet.join(stored, "sample_id", "left_anti")
         if not sheet.isEmpty():
             upsert_samples(spark, path, sheet, inp.barcode_lists, inp.matrix_entries)
         return spark.read.parquet(path)
@@ -140,15 +136,17 @@ def run_stages(spark: SparkSession, folder: str, run_dir: str, mode: str = "all"
     for i in range(first, last + 1):
         name = STAGES[i - 1]
         path = f"{run_dir}/{name}"
+        if name == "gather":
+            # gathering is incremental: stored samples are kept, new ones added
+            reused = stage_done(spark, path)
+            df = jobs[name]()
+            status.append((i, name, "extended" if reused else "computed", df.count()))
+            continue
         if stage_done(spark, path):
             status.append((i, name, "reused", spark.read.parquet(path).count()))
             continue
-        if name == "gather":
-            df = jobs[name]()
-        else:
-            jobs[name]().write.mode("overwrite").parquet(path)
-            df = spark.read.parquet(path)
-        status.append((i, name, "computed", df.count()))
+        jobs[name]().write.mode("overwrite").parquet(path)
+        status.append((i, name, "computed", spark.read.parquet(path).count()))
     return spark.createDataFrame(status, "stage_no int, stage string, status string, n_rows bigint")
 
 
