@@ -81,14 +81,22 @@ def keep_rule(mode: str):
 def finalize(run: QCRun, mode: str = "original") -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(annotated cells, sample summary, filtered cells)`` of a QC run."""
     calls = cut_lineage(qc_calls(run, mode))
-    meta = sample_metadata(run.inputs.sample_meta)
-    scores = flag_doublets(score_doublets(run.data, run.inputs.feature_lists))
+    scores = score_doublets(run.data, run.inputs.feature_lists)
+    return finalize_from(calls, scores, run.inputs.sample_meta, run.data.samples, mode)
+
+
+def finalize_from(
+    calls: DataFrame, scores: DataFrame, sample_meta: DataFrame, samples: DataFrame, mode: str = "original"
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Finalize stored QC calls and doublet scores (see :func:`finalize`)."""
+    meta = sample_metadata(sample_meta)
+    scores = flag_doublets(scores)
     annotated = (
         calls.join(meta, "sample_id", "left")
         .join(scores, ["sample_id", "barcode"], "left")
         .withColumn("scrublet_done", F.coalesce("scrublet_done", F.lit(False)))
     )
-    summary = cut_lineage(pass_summary(calls, run.data.samples, mode))
+    summary = cut_lineage(pass_summary(calls, samples, mode))
     failed = summary.filter("failed").select("sample_id")
     kept = annotated.join(F.broadcast(failed), "sample_id", "left_anti").filter(keep_rule(mode))
     return annotated, summary, kept
@@ -96,7 +104,11 @@ def finalize(run: QCRun, mode: str = "original") -> tuple[DataFrame, DataFrame,
 
 def finalize_auto_qc(spark: SparkSession, folder: str, mode: str = "original") -> DataFrame:
     """Kept cells with metadata, doublet flags, QC tier and their sample's flags."""
-    _, summary, kept = finalize(QCRun.of(spark, folder), mode)
+    return with_sample_flags(*finalize(QCRun.of(spark, folder), mode)[1:])
+
+
+def with_sample_flags(summary: DataFrame, kept: DataFrame) -> DataFrame:
+    """Kept cells with their sample's totals and oversize flag."""
     return kept.join(
         summary.select("sample_id", "total_cell_count", "pass_count80", "pass_frac80", "oversized"), "sample_id"
     )

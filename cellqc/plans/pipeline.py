@@ -1,6 +1,7 @@
 """Stored stages: incremental sample upserts, the staged run and its resume.
 
-Stages and their stored tables (Parquet under one run folder):
+Stages and their stored tables (Parquet under one run folder); later stages
+read the stored tables of earlier ones:
 
 1. ``gather``: layered counts, partitioned by sample;
 2. ``qc``: per-cell automatic QC calls;
@@ -111,10 +112,16 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
         return pooled_feature_stats(g, inp.feature_lists, axis)
 
     def finalize_stage() -> DataFrame:
-        return finalize_plans.finalize_auto_qc(spark, folder)
+        calls = spark.read.parquet(f"{run_dir}/qc")
+        scores = spark.read.parquet(f"{run_dir}/doublets")
+        samples = inp.sample_sheet.select("sample_id").distinct()
+        _, summary, kept = finalize_plans.finalize_from(calls, scores, inp.sample_meta, samples)
+        return finalize_plans.with_sample_flags(summary, kept)
 
     def integrate_stage() -> DataFrame:
-        return integration_plans.integrate_batches(spark, folder)
+        scores = spark.read.parquet(f"{run_dir}/doublets")
+        kept = spark.read.parquet(f"{run_dir}/finalize")
+        return integration_plans.integrate_batches(spark, folder, scores=scores, kept=kept)
 
     return {
         "gather": gather_stage,
