@@ -44,14 +44,19 @@ RUN_MODES = {
 GATHER_COLUMNS = ("sample_id", "barcode", "gene_id", *COUNT_COLUMNS)
 
 
-def stage_done(spark: SparkSession, path: str) -> bool:
-    """Whether a stored stage table is complete (its ``_SUCCESS`` marker exists)."""
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on the file system that holds it."""
     jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_SUCCESS")
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
 
 
+def stage_done(spark: SparkSession, path: str) -> bool:
+    """Whether a stored stage table is complete (its ``_SUCCESS`` marker exists)."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+
+
 def upsert_samples(spark: SparkSession, store: str, sheet: DataFrame, barcode_lists: DataFrame, entries: DataFrame) -> None:
     """Gather the samples on ``sheet`` and replace exactly their partitions in ``store``.
 
@@ -91,7 +96,8 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
     def gather_stage() -> DataFrame:
         path = f"{run_dir}/gather"
         sheet = inp.sample_sheet
-        if stage_done(spark, path):
+        # each delivery replaces whole sample partitions, so a stored partition is a finished sample
+        if path_exists(spark, path):
             # samples already stored are not gathered again (partition values come from the file listing)
             stored = spark.read.parquet(path).select("sample_id").distinct()
             sheet = sheet.join(stored, "sample_id", "left_anti")
@@ -145,7 +151,7 @@ def run_stages(spark: SparkSession, folder: str, run_dir: str, mode: str = "all"
         path = f"{run_dir}/{name}"
         if name == "gather":
             # gathering is incremental: stored samples are kept, new ones added
-            reused = stage_done(spark, path)
+            reused = path_exists(spark, path)
             df = jobs[name]()
             status.append((i, name, "extended" if reused else "computed", df.count()))
             continue
