@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellqc.session import ship_package
+
 
 def zscore_vectors(cells: DataFrame, columns: list[str], by: str = "sample_id") -> DataFrame:
     """Add ``z``: the z-scored columns as an array (per ``by`` group).
@@ -102,6 +104,7 @@ def pca_scores(
             T.StructField("variances", T.ArrayType(T.DoubleType())),
         ]
     )
+    ship_package(cov.sparkSession)
     eig = cov.groupBy("group").applyInPandas(_eigen(d, min_components, drop_components), schema)
     eig = eig.withColumnRenamed("group", by)
     scored = zc.join(F.broadcast(eig.select(by, "loadings")), by)

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellqc.operators.cutoffs import long_metrics, within
+from cellqc.session import ship_package
 
 MITO_CAPS = (20, 50, 80)
 
@@ -261,6 +262,7 @@ def learn_ranges(
             F.when(width > 0, F.col("lo") + (F.col("bin") + F.lit(0.5)) * width).otherwise(F.col("lo")),
         )
     )
+    ship_package(hist.sparkSession)
     fits = hist.groupBy(*gkey).applyInPandas(_fit_groups(max_components, density_cutoff, cutoff, grid), FIT_SCHEMA)
     side = F.col("side")
     learned = rules.join(fits, gkey, "left").select(

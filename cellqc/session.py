@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -34,7 +37,40 @@ def build_session(
     conf.update(extra_conf or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Pandas UDFs refer to functions of this package, so every executor's Python
+    worker must be able to import it. The package is zipped once per session
+    on the driver and added with ``addPyFile``, which copies it to each
+    executor and puts it on the workers' path; executors that join later
+    receive it too. A no-op after the first call for a session.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_cellqc_shipped", False):
+        return
+    archive = package_archive(tempfile.mkdtemp(prefix="cellqc-pkg-"))
+    sc.addPyFile(archive)
+    sc._cellqc_shipped = True
+
+
+def package_archive(folder: str) -> str:
+    """Write this package's modules and SQL files as ``cellqc.zip`` in ``folder``; return its path."""
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(package_dir)
+    archive = os.path.join(folder, "cellqc.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for current, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    path = os.path.join(current, name)
+                    zf.write(path, os.path.relpath(path, root))
+    return archive
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
