@@ -111,6 +111,34 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+class WorkTables:
+    """Parquet tables that one run keeps in the shared checkpoint folder.
+
+    A written table survives the loss of executors, ends the lineage and has a
+    known size. ``drop`` deletes a table that this object wrote once nothing
+    reads it any more, so that a loop keeps only its latest state on disk.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = spark
+        self._root = work_folder(spark, name)
+        self._folders: dict[int, tuple[DataFrame, str]] = {}
+
+    def write(self, df: DataFrame) -> DataFrame:
+        folder = f"{self._root}/{len(self._folders)}-{uuid.uuid4().hex[:8]}"
+        df.write.parquet(folder)
+        stored = self._spark.read.schema(df.schema).parquet(folder)
+        self._folders[id(stored)] = (stored, folder)
+        return stored
+
+    def drop(self, *stored: DataFrame) -> None:
+        jvm = self._spark.sparkContext._jvm
+        conf = self._spark.sparkContext._jsc.hadoopConfiguration()
+        for df in stored:
+            path = jvm.org.apache.hadoop.fs.Path(self._folders[id(df)][1])
+            path.getFileSystem(conf).delete(path, True)
+
+
 @contextmanager
 def iterative_planning(spark: SparkSession) -> Iterator[None]:
     """Planner settings for loops that feed a checkpointed result into the next round.
