@@ -111,6 +111,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def small_side(df: DataFrame, rows: int = 500_000) -> DataFrame:
+    """``df`` with a broadcast hint if it has no more than ``rows`` rows; else the planner chooses.
+
+    ``df`` should be a stored table of narrow rows, as it is counted first.
+    """
+    return df.hint("broadcast") if df.count() <= rows else df
+
+
 class WorkTables:
     """Parquet tables that one run keeps in the shared checkpoint folder.
 
