@@ -128,15 +128,14 @@ def _peel(cells: DataFrame, table: int, attempt: int, keep_digests: bool) -> Dat
 def differing_digests(pairs: DataFrame, attempt: int = 0, keep_digests: bool = True) -> DataFrame:
     """One attempt at recovering what differs between two digest sets.
 
-    ``pairs`` has ``id``, ``pair`` (int), and the arrays ``left`` and ``right``.
+    ``pairs`` has ``id``, ``pair`` (int), and the arrays ``left`` and ``right``;
+    partitioned by id, it is not shuffled again.
     Returns ``id, pair, found, left_only, right_only, cells_left``: with
     ``keep_digests`` a row for each recovered digest ``found``, else one row
     with their numbers. A row with ``cells_left`` above 0 says that the pair
     needs a larger sketch. Equal sets return no row.
     """
-    spark = pairs.sparkSession
-    partitions = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    cells = _subtract(pairs.repartition(partitions, "id"), attempt)
+    cells = _subtract(pairs, attempt)
     steps = [t for _ in range(SWEEPS) for t in range(TABLES)]
     peeled = reduce(lambda c, t: _peel(c, t, attempt, keep_digests), steps, cells)
     return peeled.groupBy("id", "pair", "found").agg(
@@ -165,7 +164,8 @@ def compare_versions(
         *[paragraph_digests(F.col(c)).alias(f"d{i}") for i, c in enumerate(versions)],
     )
     digests = tables.write(cut)
-    pairs = digests.select(
+    partitions = 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = digests.drop("kept").repartition(partitions, "id").select(
         "id",
         F.explode(
             F.array(*[
@@ -181,7 +181,7 @@ def compare_versions(
         failed = result.where("cells_left > 0").select("id", "pair")
         if failed.isEmpty():
             break
-        open_pairs, attempt = pairs.join(failed, ["id", "pair"], "left_semi"), attempt + 1
+        open_pairs, attempt = pairs.join(failed, ["id", "pair"], "left_semi").repartition("id"), attempt + 1
     wide = (
         reduce(DataFrame.unionAll, solved)
         .groupBy("id")
@@ -189,13 +189,19 @@ def compare_versions(
     )
 
     def likeness(i: int) -> Column:
-        both = F.size("d0") + F.size(f"d{i}")
-        shared = F.size("d0") - F.coalesce(F.col(f"only{i}"), F.lit(0))
+        both = F.col("n0") + F.col(f"n{i}")
+        shared = F.col("n0") - F.coalesce(F.col(f"only{i}"), F.lit(0))
         return F.when(both == 0, 1.0).otherwise(2.0 * shared / both)
 
-    return digests.join(wide, "id", "left").select(
+    described = digests.select(
+        "id",
+        "kept",
+        *[F.size(f"d{i}").alias(f"n{i}") for i in range(len(versions))],
+        *[fingerprint(F.col(f"d{i}")).alias(f"fingerprint_{c}") for i, c in enumerate(versions)],
+    )
+    return described.join(wide, "id", "left").select(
         F.col("id").alias(id_col),
         *[F.col("kept").getField(name).alias(name) for name in keep or {}],
-        *[fingerprint(F.col(f"d{i}")).alias(f"fingerprint_{c}") for i, c in enumerate(versions)],
+        *[f"fingerprint_{c}" for c in versions],
         *[likeness(i).alias(f"likeness_{c}") for i, c in enumerate(others, 1)],
     )

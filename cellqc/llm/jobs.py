@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellqc.llm import bpe, html_text, sharding, topk
+from cellqc.llm import bpe, html_text, line_dedup, near_dups, packing, sharding, topk, toxicity
 from cellqc.session import ship_package
 
 SHARDS = 24
@@ -41,6 +41,46 @@ def shuffled_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def held_out() -> Column:
+    """Labels of these documents are never learnt from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicity.ToxicityModel:
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
+    return toxicity.train(docs, labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity score and decision."""
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    model = toxicity_model(spark, docs, sf_dir)
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The class of near copies that every document belongs to."""
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return near_dups.near_duplicates(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier line, exactly or nearly."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(docs, "doc_id", "text")
+    return cleaned.select("doc_id", "text", F.col("lines.total").alias("n_lines"), F.col("lines.dropped").alias("n_dropped"))
+
+
+def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All documents packed into sequences of at most 4096 tokens."""
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return packing.pack_documents(docs, "doc_id", "text").withColumnRenamed("id", "doc_id")
+
+
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every web page."""
     ship_package(spark)
