@@ -29,6 +29,7 @@ TRAINING_ROWS = 2000
 MIN_DOCUMENTS = 4  # documents of the training rows that a word must be in to get a weight
 STEPS = 300
 L1, L2 = 1e-4, 1e-5
+BIAS = -7.0  # log-odds of a sentence before anything is learnt
 THRESHOLD = 0.7
 SENTENCE = re.compile(r"[^.!?\n|]+")
 WORD = re.compile(r"[^\W\d_]+")
@@ -63,21 +64,27 @@ class ToxicityModel:
         return float(-np.expm1(-np.maximum(mass, 0).sum()))
 
 
-def fit(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
+def fit(texts: list[str | None], toxic: np.ndarray) -> ToxicityModel:
     """Fit word weights and bias to document labels by gradient steps (Adam) on the noisy-or likelihood."""
-    bags = [[sentence_features(s) for s in SENTENCE.findall(text or "")] for text in texts]
-    seen = Counter(word for bag in bags for word in set().union(*bag))
+    seen: Counter[str] = Counter()
+    for text in texts:
+        seen.update(set().union(*[sentence_features(s) for s in SENTENCE.findall(text or "")]))
     words = {w: i for i, w in enumerate(sorted(w for w, n in seen.items() if n >= MIN_DOCUMENTS))}
-    doc_of = np.repeat(np.arange(len(bags)), [len(b) for b in bags])
-    sentences = [[words[w] for w in s if w in words] for bag in bags for s in bag]
-    sentence_of = np.repeat(np.arange(len(sentences)), [len(s) for s in sentences])
-    word_of = np.fromiter((w for s in sentences for w in s), np.int64, len(sentence_of))
-    theta = np.append(np.zeros(len(words)), -7.0)
+    del seen
+    found = [
+        np.array([words[w] for w in sentence_features(s) if w in words], np.int32)
+        for text in texts
+        for s in SENTENCE.findall(text or "")
+    ]
+    doc_of = np.repeat(np.arange(len(texts)), [len(SENTENCE.findall(text or "")) for text in texts])
+    sentence_of = np.repeat(np.arange(len(found)), [len(s) for s in found])
+    word_of = np.concatenate([np.empty(0, np.int32), *found])
+    theta = np.append(np.zeros(len(words)), BIAS)
     mean, spread = np.zeros_like(theta), np.zeros_like(theta)
     share = np.where(toxic == 1, 0.5 / max(1, (toxic == 1).sum()), 0.5 / max(1, (toxic == 0).sum()))
     for step in range(1, STEPS + 1 if len(texts) else 1):
-        odds = theta[-1] + np.bincount(sentence_of, theta[word_of], len(sentences))
-        mass = np.bincount(doc_of, np.logaddexp(0, odds), len(bags)) + 1e-9
+        odds = theta[-1] + np.bincount(sentence_of, theta[word_of], len(found))
+        mass = np.bincount(doc_of, np.logaddexp(0, odds), len(texts)) + 1e-9
         pull = np.where(toxic == 1, -1 / np.expm1(np.minimum(mass, 50)), 1.0) * share
         by_sentence = pull[doc_of] / (1 + np.exp(-odds))
         slope = np.append(np.bincount(word_of, by_sentence[sentence_of], len(words)), by_sentence.sum())
@@ -95,9 +102,17 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         labels.where(F.col("toxic") == value).select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
         for value in (0, 1)
     ]
-    # At most twice TRAINING_ROWS ids.
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id").orderBy("doc_id").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy())
+    # At most twice TRAINING_ROWS ids, and so as many documents in the one task that fits the model.
+    rows = docs.select("doc_id", "text", F.lit(0).alias("model")).join(F.broadcast(chosen[0].unionAll(chosen[1])), "doc_id")
+
+    def run(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("doc_id")
+        model = fit(group["text"].tolist(), group["toxic"].to_numpy())
+        return pd.DataFrame({"word": [None, *model.weights], "weight": [model.bias, *model.weights.values()]})
+
+    fitted = rows.groupBy("model").applyInPandas(run, "word string, weight double").toPandas()
+    weights = dict(zip(fitted["word"], fitted["weight"], strict=True))
+    return ToxicityModel(bias=weights.pop(None, BIAS), weights=weights)
 
 
 def score(text: Column, model: ToxicityModel) -> Column:
