@@ -14,6 +14,8 @@ packed separately. An empty table gives no pieces.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 
@@ -28,7 +30,8 @@ from cellqc.session import WorkTables
 CAPACITY = 4096
 NEARLY_FULL = 4  # free tokens up to which a sequence leaves the tree early
 ITEMS_PER_GROUP = 20_000
-KNOWN_WORDS = 400_000  # words a worker remembers before it starts anew
+KNOWN_WORDS = 1_000_000  # words a worker remembers before it starts anew
+PUNCTUATED = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
 def default_tokenizer() -> str:
@@ -50,16 +53,24 @@ class WordTokenizer:
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
+        known = self._known
         for text in texts:
             words = text.replace("\n", " ").split(" ")
-            known = self._known
-            new = [w for w in dict.fromkeys(words) if w not in known]
+            new = {w: self._parts(w) for w in words if w not in known}
             if len(known) + len(new) > KNOWN_WORDS:
                 known.clear()
-                new = list(dict.fromkeys(words))
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            yield b"".join(map(known.__getitem__, words))
+                new = {w: self._parts(w) for w in words}
+            parts = [p for p in dict.fromkeys(p for both in new.values() for p in both) if p not in known]
+            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
+            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, found, strict=True))
+            known.update((w, b"".join([known[p] for p in both])) for w, both in new.items())
+            yield b"".join([known[w] for w in words])
+
+    @staticmethod
+    def _parts(word: str) -> tuple[str, ...]:
+        """A word and the punctuation after it: tokens do not span those either."""
+        match = PUNCTUATED.fullmatch(word)
+        return match.groups() if match else (word,)
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
