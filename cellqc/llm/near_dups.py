@@ -41,6 +41,7 @@ WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 10, 4
 FREQUENCY_CELLS = 1 << 18
+SLICE_CHARS = 1_000_000
 CHUNK = 1 << 14  # shingles sampled at once, to stay in the processor's cache
 UNIFORM = (np.arange(1 << 16) + 0.5) / (1 << 16)  # what 16 random bits stand for
 MINUS_LOG = -np.log(UNIFORM).astype(np.float32)
@@ -55,6 +56,17 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(texts: pd.Series) -> Iterator[slice]:
+    """Cut a batch where its texts add up to ``SLICE_CHARS``, which bounds the memory of what is made from them."""
+    ends = texts.str.len().fillna(0).cumsum().to_numpy()
+    start = 0
+    while start < len(texts):
+        before = ends[start - 1] if start else 0
+        end = max(start + 1, int(np.searchsorted(ends, before + SLICE_CHARS, side="right")))
+        yield slice(start, end)
+        start = end
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """Number of words of each text, and the hashes of all words in turn. Each distinct word is hashed once."""
     split = pc.utf8_split_whitespace(pc.utf8_lower(pa.array([t or "" for t in texts], pa.large_string())))
@@ -101,7 +113,8 @@ def rarity(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(FREQUENCY_CELLS, np.int64)
         for batch in batches:
-            total += np.bincount(cells(shingles(batch["text"].tolist())[1]), minlength=FREQUENCY_CELLS)
+            for part in slices(batch["text"]):
+                total += np.bincount(cells(shingles(batch["text"][part].tolist())[1]), minlength=FREQUENCY_CELLS)
         used = np.flatnonzero(total)
         yield pd.DataFrame({"cell": used, "n": total[used]})
 
@@ -195,7 +208,9 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame({"id": batch["id"], "keys": band_keys(batch["text"].tolist(), idf.value)})
+            for part in slices(batch["text"]):
+                keys = band_keys(batch["text"][part].tolist(), idf.value)
+                yield pd.DataFrame({"id": batch["id"][part], "keys": keys})
 
     signed = distinct.mapInPandas(sign, "id long, keys array<long>")
     signed = tables.write(signed)
@@ -209,8 +224,8 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
+            for at in slices(batch["text_a"] + batch["text_b"]):
+                part = batch.iloc[at]
                 alike = similarities(part["text_a"].tolist(), part["text_b"].tolist(), idf.value) >= SIMILARITY
                 yield part.loc[alike, ["a", "b"]]
 
