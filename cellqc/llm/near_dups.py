@@ -11,9 +11,10 @@ and linked documents form a class.
 Exact copies are set aside first and take the class of their first document. In
 a band's bucket, members are compared to one centre, not to each other: the
 member that meets most others over all its bands, which is the least edited copy.
-Members that do not join the centre's class go on to a next centre, until a round
-finds no new link; so the work grows with the members of a bucket, not with their
-pairs.
+Members that do not join the centre's class meet again in finer buckets, of
+documents that agree on two bands, with centres of their own. So the work grows
+with the members of a bucket, not with their pairs. Two documents of a large
+bucket stay apart if neither joins a centre that leads to the other.
 
 Document frequencies are kept in a table of fixed size by shingle hash, less what
 chance collisions add, so the weights that tasks share do not grow with the corpus.
@@ -217,8 +218,7 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     bands = signed.select("id", F.posexplode("keys").alias("band", "key"))
     crowded = tables.write(bands.groupBy("band", "key").agg(F.count("*").alias("size")).where("size > 1"))
     members = tables.write(bands.join(small_side(crowded), ["band", "key"]))
-    popular = members.groupBy("id").agg(F.sum("size").alias("met"))
-    popular = tables.write(popular)
+    popular = tables.write(members.groupBy("id").agg(F.sum("size").alias("met")))
     waiting = tables.write(members.drop("size").join(small_side(popular), "id"))
     texts = tables.write(distinct.join(small_side(popular.select("id")), "id", "left_semi"))
 
@@ -229,27 +229,32 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 alike = similarities(part["text_a"].tolist(), part["text_b"].tolist(), idf.value) >= SIMILARITY
                 yield part.loc[alike, ["a", "b"]]
 
-    links = None
-    while True:
-        centre = waiting.groupBy("band", "key").agg(F.max(F.struct("met", -F.col("id"))).alias("top"), F.count("*").alias("n"))
-        centre = tables.write(centre.where("n > 1").select("band", "key", (-F.col("top").getField("col2")).alias("centre")))
-        compared = tables.write(waiting.join(small_side(centre), ["band", "key"]))
-        pairs = compared.where("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
+    def compare_to_centres(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links found, and every member next to its bucket's centre."""
+        centre = waiting.groupBy("band", "key").agg(
+            F.max(F.struct("met", (-F.col("id")).alias("minus"))).alias("top"), F.count("*").alias("n")
+        )
+        centre = tables.write(centre.where("n > 1").select("band", "key", (-F.col("top.minus")).alias("centre")))
+        compared = tables.write(waiting.join(small_side(centre), ["band", "key"]).where("id != centre"))
+        pairs = tables.write(compared.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
         pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
         pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        found = tables.write(pairs.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long"))
-        if found.isEmpty():
-            break
-        links = tables.write(found if links is None else links.unionAll(found))
-        classes = tables.write(connected_components(links))
-        own = classes.select("id", F.col("component").alias("own"))
-        its = small_side(classes.select(F.col("id").alias("centre"), F.col("component").alias("its")))
-        apart = compared.join(small_side(own), "id", "left").join(its, "centre", "left")
-        apart = apart.where("id != centre and not coalesce(own = its, false)")
-        waiting = tables.write(apart.select("id", "band", "key", "met"))
-
-    if links is None:
-        classes = copies.select(F.col("first").alias("id"), F.col("first").alias("component")).distinct()
+        return tables.write(pairs.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")), compared
+
+    links, compared = compare_to_centres(waiting)
+    classes = tables.write(connected_components(links))
+    own = classes.select("id", F.col("component").alias("own"))
+    its = small_side(classes.select(F.col("id").alias("centre"), F.col("component").alias("its")))
+    apart = compared.join(small_side(own), "id", "left").join(its, "centre", "left")
+    apart = tables.write(apart.where("not coalesce(own = its, false)").select("id", "met").distinct())
+    pairs_of_bands = [
+        F.xxhash64(F.lit(shift), F.col("keys")[band], F.col("keys")[(band + shift) % BANDS])
+        for shift in (1, 2)
+        for band in range(BANDS)
+    ]
+    finer = signed.join(small_side(apart), "id").select("id", "met", F.posexplode(F.array(*pairs_of_bands)).alias("band", "key"))
+    more, _ = compare_to_centres(tables.write(finer))
+    classes = tables.write(connected_components(links.unionAll(more)))
     linked = small_side(classes.select(F.col("id").alias("first"), F.col("component").alias("class_id")))
     firsts = docs.select("id").join(small_side(copies), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
     return firsts.join(linked, "first", "left").select("id", F.coalesce("class_id", "first").alias("class_id"))
