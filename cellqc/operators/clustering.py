@@ -48,7 +48,6 @@ def _modularity_clusters(
     resolutions: tuple[float, ...] = (0.2,),
     by: tuple[str, ...] = ("sample_id",),
     max_rounds: int = 15,
-    max_split_rounds: int = 30,
     max_levels: int = 3,
 ) -> DataFrame:
     """Cluster every group's graph at every resolution.
@@ -86,7 +85,7 @@ def _modularity_clusters(
             .groupBy(*keys, F.col("ls").alias("src"), F.col("ld").alias("dst"))
             .agg(F.sum("weight").alias("weight"))
         )
-    return split_components(base, assign, by, max_split_rounds)
+    return split_components(base, assign, by)
 
 
 def _local_moving(edges: DataFrame, keys: list[str], max_rounds: int, level: int) -> DataFrame:
@@ -153,11 +152,13 @@ def _local_moving(edges: DataFrame, keys: list[str], max_rounds: int, level: int
     return labels
 
 
-def split_components(edges: DataFrame, labels: DataFrame, by: list[str], max_rounds: int = 60) -> DataFrame:
+def split_components(edges: DataFrame, labels: DataFrame, by: list[str]) -> DataFrame:
     """Split each community into connected pieces; id = smallest member of the piece.
 
-    Intra-community edges are selected once; each round then propagates the
-    smallest component id one hop with a single join and aggregate.
+    Intra-community edges are selected once. Each round then gives a node the
+    smallest component id among its neighbours and after that the id of the node
+    that this id names (pointer jumping), so that long chains settle in a
+    logarithmic number of rounds. The loop ends when no id changes.
     """
     keys = [*by, "resolution"]
     lab = labels.select(*keys, "node", "label")
@@ -170,7 +171,7 @@ def split_components(edges: DataFrame, labels: DataFrame, by: list[str], max_rou
     )
     intra = cut_lineage(intra)
     comp = cut_lineage(lab.withColumn("comp", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         nb = (
             intra.join(comp.select(*keys, F.col("node").alias("dst"), F.col("comp").alias("cd")), [*keys, "dst"])
             .groupBy(*keys, "src")
@@ -181,6 +182,11 @@ def split_components(edges: DataFrame, labels: DataFrame, by: list[str], max_rou
             *keys, "node", "label", "comp", F.least("comp", F.coalesce("nmin", "comp")).alias("new_comp")
         )
         upd = cut_lineage(upd)
+        jump = upd.select(*keys, F.col("node").alias("new_comp"), F.col("new_comp").alias("jumped"))
+        upd = upd.join(jump, [*keys, "new_comp"]).select(
+            *keys, "node", "label", "comp", F.col("jumped").alias("new_comp")
+        )
+        upd = cut_lineage(upd)
         changed = upd.filter(F.col("new_comp") != F.col("comp")).limit(1).count()
         comp = upd.select(*keys, "node", "label", F.col("new_comp").alias("comp"))
         if changed == 0:

@@ -44,8 +44,8 @@ def call_cells(cells: DataFrame, ranges: DataFrame) -> DataFrame:
     judged = long.join(F.broadcast(r), ["sample_id", "metric"]).groupBy(*CELL, "max_mito").agg(
         F.bool_and(within(F.col("value"), F.col("low"), F.col("high"))).alias("cell_pass")
     )
-    caps = r.select("sample_id", "max_mito").distinct()
-    every = cells.select(*CELL).join(F.broadcast(caps), "sample_id")
+    caps = r.select("max_mito").distinct()  # a few mito caps, the same for all samples
+    every = cells.select(*CELL).crossJoin(F.broadcast(caps))
     return every.join(judged, [*CELL, "max_mito"], "left").select(
         *CELL, "max_mito", F.coalesce("cell_pass", F.lit(True)).alias("cell_pass")
     )

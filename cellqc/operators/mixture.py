@@ -296,10 +296,10 @@ def learn_ranges(
         "learned_high",
         "learned_pass_rate",
         use_prior.alias("used_prior"),
-        F.when(use_prior, F.col("min_value"))
-        .otherwise(F.when(side.isin("min_only", "both"), F.col("learned_low")))
+        F.when(use_prior & side.isin("min_only", "both"), F.col("min_value"))
+        .when(~use_prior & side.isin("min_only", "both"), F.col("learned_low"))
         .alias("low"),
-        F.when(use_prior, F.col("max_value"))
-        .otherwise(F.when(side.isin("max_only", "both"), F.col("learned_high")))
+        F.when(use_prior & side.isin("max_only", "both"), F.col("max_value"))
+        .when(~use_prior & side.isin("max_only", "both"), F.col("learned_high"))
         .alias("high"),
     )

@@ -75,10 +75,10 @@ def read_sample_sheet(sheet: DataFrame, validate: bool = True) -> DataFrame:
     a sample listed with differing rows, or a preparation type other than
     ``cell`` or ``nuclei`` after cleaning, raises :class:`SheetError`.
     """
-    cleaned = clean_sheet(sheet).select(*SAMPLE_COLUMNS).distinct()
+    rows = clean_sheet(sheet).distinct()
     if validate:
         bad = (
-            cleaned.groupBy("sample_id")
+            rows.groupBy("sample_id")
             .agg(
                 F.count(F.lit(1)).alias("n_rows"),
                 F.bool_or(~F.col("prep").isin(*PREPS)).alias("bad_prep"),
@@ -93,7 +93,7 @@ def read_sample_sheet(sheet: DataFrame, validate: bool = True) -> DataFrame:
             raise SheetError(
                 f"sample sheet rejected: differing rows for {differing}; unknown prep for {preps}"
             )
-    return cleaned
+    return rows.select(*SAMPLE_COLUMNS).distinct()
 
 
 def validate_sample_sheet(sheet: DataFrame, entries: DataFrame) -> DataFrame:

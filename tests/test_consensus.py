@@ -96,5 +96,5 @@ def test_call_cells_bounds_are_inclusive_and_null_fails(spark):
         "sample_id string, max_mito int, metric string, low double, high double",
     )
     got = {r["barcode"]: r["cell_pass"] for r in call_cells(cells, ranges).collect()}
-    # sample T has no ranges, so it has no caps to call either
-    assert got == {"a": True, "b": False, "c": False}
+    # sample T has no ranges, so nothing speaks against its cell
+    assert got == {"a": True, "b": False, "c": False, "d": True}
