@@ -18,6 +18,7 @@ import re
 from collections.abc import Iterator
 from functools import cache
 
+import numpy as np
 import pandas as pd
 import tiktoken
 from pyspark import Broadcast
@@ -70,7 +71,7 @@ def encode(text: Column, rank_file: str | None = None, pattern: str = SPLIT_PATT
         for texts in batches:
             yield pd.Series(
                 [
-                    [i for part in text_parts(text or "") for i in bpe.encode_ordinary(part)]
+                    np.concatenate([np.array(bpe.encode_ordinary(part), np.int32) for part in text_parts(text or "")])
                     for text in texts
                 ],
                 dtype=object,

@@ -11,9 +11,15 @@ from cellqc.session import ship_package
 SHARDS = 24
 
 
+def send_small_batches(spark: SparkSession) -> None:
+    """From now on, rows go to Python 500 at a time: token ids of ten thousand long texts would fill a worker's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def token_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of every document and the text they decode to, as digests."""
     ship_package(spark)
+    send_small_batches(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     encoded = docs.select("doc_id", bpe.encode(F.col("text")).alias("ids"))
     return encoded.select(
