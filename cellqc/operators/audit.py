@@ -75,6 +75,26 @@ def sample_metadata(meta: DataFrame) -> DataFrame:
     )
 
 
+def annotate_cells(cells: DataFrame, meta: DataFrame) -> DataFrame:
+    """Every cell with all columns of its sample's metadata row, as given.
+
+    Samples without metadata, or with several rows, have nulls, so the cells are
+    the same with and without metadata. Columns named ``Unnamed...``, which
+    spreadsheets add for their row numbers, are left out.
+    """
+    columns = [c for c in meta.columns if c != "sample_id" and not c.startswith("Unnamed")]
+    if "barcode" in columns:
+        raise MetadataError("per-sample metadata cannot have a column named barcode")
+    row = F.struct(*[F.col(f"`{c}`") for c in columns])
+    single = (
+        meta.groupBy("sample_id")
+        .agg(F.count(F.lit(1)).alias("n"), F.first(row).alias("row"))
+        .filter(F.col("n") == 1)
+        .select("sample_id", "row.*")
+    )
+    return cells.select("sample_id", "barcode").join(single, "sample_id", "left")
+
+
 def distinct_entries(entries: DataFrame) -> DataFrame:
     """Distinct entries with their delivery count (copies are identical rows)."""
     return entries.groupBy(*ENTRY_KEY).agg(

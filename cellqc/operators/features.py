@@ -35,7 +35,7 @@ def gene_set_flags(features: DataFrame, gene_sets: DataFrame) -> DataFrame:
     )
 
 
-def _prefixed_samples(features: DataFrame) -> DataFrame:
+def prefixed_samples(features: DataFrame) -> DataFrame:
     """Samples whose first listed feature name carries a genome prefix (contains ``_``)."""
     return features.groupBy("sample_id").agg(
         F.bool_or((F.col("ordinal") == F.lit(1)) & F.col("symbol").contains("_")).alias("prefixed")
@@ -48,7 +48,7 @@ def strip_genome_prefix(features: DataFrame) -> DataFrame:
     ``symbol`` and ``gene_id`` become their second ``_`` token; names without a
     ``_`` stay as they are.
     """
-    p = _prefixed_samples(features)
+    p = prefixed_samples(features)
     f = features.join(p, "sample_id")
     return f.select(
         "sample_id",
@@ -102,32 +102,14 @@ def shared_features(features: DataFrame, samples: DataFrame) -> DataFrame:
     )
 
 
-def pooled_gene_map(features: DataFrame) -> DataFrame:
-    """``(sample_id, listed gene_id) -> pooled gene_id`` after prefix stripping."""
-    return strip_genome_prefix(features).select(
-        "sample_id", F.col("listed_gene_id").alias("gene_id"), F.col("gene_id").alias("pooled_gene_id")
-    ).dropDuplicates(["sample_id", "gene_id"])
-
-
-def pooled_feature_stats(counts: DataFrame, features: DataFrame, axis: DataFrame) -> DataFrame:
+def pooled_feature_stats(pooled: DataFrame, axis: DataFrame) -> DataFrame:
     """Per gene on the pooled axis: totals of every layer and expressing cells of ``x``.
 
-    Counts are mapped to pooled gene ids and summed with map-side partial
-    aggregation (a gene present in every cell of every sample is fine).
-    Samples without a layer add 0; genes without counts report 0.
+    ``pooled`` has one row per cell and pooled gene. Map-side partial aggregation
+    takes care of genes present in every cell. Samples without a layer add 0;
+    genes without counts report 0.
     """
-    mapped = counts.join(pooled_gene_map(features), ["sample_id", "gene_id"]).select(
-        "sample_id", "barcode", F.col("pooled_gene_id").alias("gene_id"), "x", "raw", "spliced", "unspliced"
-    )
-    # A mixed-species sample may map two listed genes onto one pooled id; sum them per cell first
-    # so that a cell counts once in n_cells_x.
-    per_cell = mapped.groupBy("sample_id", "barcode", "gene_id").agg(
-        F.sum("x").alias("x"),
-        F.sum("raw").alias("raw"),
-        F.sum("spliced").alias("spliced"),
-        F.sum("unspliced").alias("unspliced"),
-    )
-    totals = per_cell.groupBy("gene_id").agg(
+    totals = pooled.groupBy("gene_id").agg(
         F.sum("x").alias("n_counts_x"),
         F.count_if(F.col("x") > 0).alias("n_cells_x"),
         F.sum("raw").alias("n_counts_raw"),

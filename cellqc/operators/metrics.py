@@ -117,6 +117,54 @@ def cell_metrics(
     )
 
 
+def layer_metrics(counts: DataFrame, cells: DataFrame, samples: DataFrame, features: DataFrame) -> DataFrame:
+    """Counts, detected genes and gene-class shares of every cell in the raw and velocity layers.
+
+    One row per cell and layer: ``raw`` for every sample, ``spliced`` and
+    ``unspliced`` for samples with velocity entries. All layers come from one
+    aggregate over the counts.
+    """
+    layers = ("raw", "spliced", "unspliced")
+    zero = F.lit(0).cast("bigint")
+
+    def sums(layer: str) -> list:
+        value = F.col(layer)
+        return [
+            F.sum(value).alias("n_counts"),
+            F.count_if(value > 0).alias("n_genes"),
+            *[F.sum(F.when(F.col(f"is_{c}"), value)).alias(c) for c in GENE_CLASS_PREFIXES],
+        ]
+
+    names = ("n_counts", "n_genes", *GENE_CLASS_PREFIXES)
+    per_cell = (
+        counts.join(gene_classes(features), ["sample_id", "gene_id"], "left")
+        .groupBy(*CELL_KEY)
+        .agg(*[s.alias(f"{layer}_{n}") for layer in layers for s, n in zip(sums(layer), names)])
+    )
+    stacked = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(layer).alias("layer"), *[F.coalesce(f"{layer}_{n}", zero).alias(n) for n in names])
+                for layer in layers
+            ]
+        )
+    )
+    return (
+        cells.select(*CELL_KEY)
+        .join(per_cell, list(CELL_KEY), "left")
+        .join(samples.select("sample_id", "has_velocity"), "sample_id")
+        .select(*CELL_KEY, "has_velocity", stacked.alias("m"))
+        .filter((F.col("m.layer") == F.lit("raw")) | F.col("has_velocity"))
+        .select(
+            *CELL_KEY,
+            "m.layer",
+            "m.n_counts",
+            "m.n_genes",
+            *[share(f"m.{c}", "m.n_counts").alias(f"percent_{c}") for c in GENE_CLASS_PREFIXES],
+        )
+    )
+
+
 def percent_top(counts: DataFrame, cells: DataFrame, n: int = 50) -> DataFrame:
     """Share of each cell's ``x`` held by its ``n`` highest-count genes.
 

@@ -38,13 +38,16 @@ def qc_calls(run: QCRun, mode: str) -> DataFrame:
 def pass_summary(calls: DataFrame, samples: DataFrame, mode: str) -> DataFrame:
     """Per sample: total cells, pass counts and fractions, and the three sample flags.
 
-    Original and combined modes count cells whose tier is at most each cap;
+    Original mode counts each cap's own cluster vote; combined mode counts cells
+    whose tier is at most each cap;
     multires counts consensus passes once (reported at cap 20). ``failed`` is
     ``frac80 < 0.1 AND count80 < 100``, ``empty`` is ``count80 = 0`` and
     ``oversized`` is ``count20 > 10000``.
     """
     if mode == "multires":
         counts = {c: F.count_if(F.col("consensus_pass")) for c in MITO_CAPS}
+    elif mode == "original":
+        counts = {c: F.count_if(F.col(f"good_qc_cluster_mito{c}")) for c in MITO_CAPS}
     else:
         counts = {c: F.count_if(F.col("tier") <= F.lit(c)) for c in MITO_CAPS}
     per = calls.groupBy("sample_id").agg(

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from cellqc.operators.features import pooled_feature_stats, shared_features
 from cellqc.operators.gather import COUNT_COLUMNS, gather
+from cellqc.operators.pooled import pooled_counts
 from cellqc.plans import doublets as doublet_plans
 from cellqc.plans import finalize as finalize_plans
 from cellqc.plans import integration as integration_plans
@@ -115,7 +116,7 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
         g = spark.read.parquet(f"{run_dir}/gather")
         samples = g.select("sample_id").distinct()
         axis = shared_features(inp.feature_lists, samples)
-        return pooled_feature_stats(g, inp.feature_lists, axis)
+        return pooled_feature_stats(pooled_counts(g, inp.feature_lists, axis), axis)
 
     def finalize_stage() -> DataFrame:
         calls = spark.read.parquet(f"{run_dir}/qc")

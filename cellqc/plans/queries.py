@@ -29,6 +29,7 @@ from cellqc.operators.metrics import (
     normalize_log1p,
     percent_top,
 )
+from cellqc.operators.pooled import pooled_counts
 from cellqc.operators.species import keep_genome_cells, species_report
 from cellqc.operators.summary import approx_quantiles, metric_density as density_table
 from cellqc.operators.summary import pass_histogram as histogram_table
@@ -258,7 +259,7 @@ def pool_samples(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     g = gathered(inp)
     axis = shared_features(inp.feature_lists, g.samples)
-    return pooled_feature_stats(g.counts, inp.feature_lists, axis)
+    return pooled_feature_stats(pooled_counts(g.counts, inp.feature_lists, axis), axis)
 
 
 def celltype_labels(spark: SparkSession, folder: str, min_prob: float = 0.3) -> DataFrame:

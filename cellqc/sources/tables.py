@@ -23,6 +23,8 @@ TABLE_NAMES = (
     "fixed_cutoffs",
     "gene_sets",
     "celltype_weights",
+    "output_files",
+    "output_lines",
 )
 
 
@@ -83,3 +85,11 @@ class Inputs:
     @property
     def celltype_weights(self) -> DataFrame:
         return self.table("celltype_weights")
+
+    @property
+    def output_files(self) -> DataFrame:
+        return self.table("output_files")
+
+    @property
+    def output_lines(self) -> DataFrame:
+        return self.table("output_lines")

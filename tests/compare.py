@@ -19,6 +19,8 @@ TABLES = (
     "fixed_cutoffs",
     "gene_sets",
     "celltype_weights",
+    "output_files",
+    "output_lines",
 )
 
 
