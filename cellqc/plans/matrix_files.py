@@ -5,20 +5,8 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cellqc.operators.cutoffs import apply_cutoffs
-from cellqc.operators.metrics import CELL_METRIC_COLUMNS, cell_metrics
-from cellqc.session import cut_lineage, work_folder
-from cellqc.sources.matrices import (
-    classification_files,
-    found_inputs,
-    read_matrices,
-    read_species_calls,
-    size_mismatches,
-)
-from cellqc.sources.reports import read_dataset, write_dataset
-from cellqc.sources.rules import read_cutoffs
+from cellqc.sources.matrices import found_inputs, read_matrices, size_mismatches
 from cellqc.sources.tables import Inputs
 
 log = logging.getLogger(__name__)
@@ -32,50 +20,6 @@ def discover_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
 def load_matrix_files(spark: SparkSession, folder: str) -> DataFrame:
     """The counts of every sample's text matrix; matrices that are not as long as they say are logged."""
     inp = Inputs(spark, folder)
-    for r in size_mismatches(inp.output_files, inp.output_lines).toLocalIterator():
+    for r in size_mismatches(inp.output_files, inp.output_lines).collect():
         log.warning("%s: %s entries, but its size line says %s", r["folder"], r["n_found"], r["n_stated"])
     return read_matrices(inp.output_files, inp.output_lines)
-
-
-def subset_from_files(
-    spark: SparkSession, folder: str, cutoff_set: str = "strict", genome: str = "GRCh38", out: str | None = None
-) -> DataFrame:
-    """Counts of the cells and genes that pass the species filter and the fixed cutoffs.
-
-    Metrics cover all counts of a barcode, before any filter. The subset is
-    stored by sample in ``<out>/counts`` with the metrics of its cells in
-    ``<out>/cells``; without ``out`` in a new work folder.
-    """
-    inp = Inputs(spark, folder)
-    counts = cut_lineage(load_matrix_files(spark, folder))
-    cells = counts.select("sample_id", "barcode").distinct()
-    samples = counts.select("sample_id").distinct().withColumn("has_velocity", F.lit(False))
-    no_velocity = F.lit(None).cast("bigint")
-    layered = counts.withColumns(
-        {"x": F.col("umi"), "raw": F.col("umi"), "spliced": no_velocity, "unspliced": no_velocity}
-    ).drop("symbol")
-    genes = counts.select("sample_id", "gene_id", "symbol").distinct()
-    metrics = cell_metrics(layered, cells, samples, genes).select(*CELL_METRIC_COLUMNS)
-
-    mixed = classification_files(inp.output_files).select("sample_id").distinct().withColumn("mixed", F.lit(True))
-    called = (
-        read_species_calls(inp.output_files, inp.output_lines)
-        .filter(F.col("call") == genome)
-        .select("sample_id", "barcode", F.lit(True).alias("called"))
-    )
-    kept = cut_lineage(
-        apply_cutoffs(metrics, read_cutoffs(inp.fixed_cutoffs, cutoff_set))
-        .join(mixed, "sample_id", "left")
-        .join(called, ["sample_id", "barcode"], "left")
-        .filter(F.col("mixed").isNull() | F.col("called").isNotNull())
-        .drop("called")
-    )
-    subset = (
-        counts.join(kept.select("sample_id", "barcode", "mixed"), ["sample_id", "barcode"])
-        .filter(F.col("mixed").isNull() | F.col("gene_id").startswith(f"{genome}_"))
-        .select("sample_id", "barcode", "gene_id", F.col("symbol").alias("gene_name"), "umi")
-    )
-    out = out or work_folder(spark, "subset")
-    write_dataset(kept.drop("mixed"), f"{out}/cells")
-    write_dataset(subset, f"{out}/counts")
-    return read_dataset(spark, f"{out}/counts", subset.schema)

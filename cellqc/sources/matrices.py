@@ -106,18 +106,3 @@ def read_matrices(files: DataFrame, lines: DataFrame) -> DataFrame:
         .join(symbols, ["sample_id", "gene_id"])
         .select("sample_id", "barcode", "gene_id", "symbol", "umi")
     )
-
-
-def read_species_calls(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """Genome calls of mixed-species samples, with barcodes as in :func:`read_matrices`."""
-    fields = F.split("line", ",")
-    return (
-        lines.filter(F.col("line_no") > 1)
-        .join(classification_files(files), "path")
-        .select(
-            "sample_id",
-            normalize_barcode(fields[0], F.lit(True)).alias("barcode"),
-            F.try_element_at(fields, F.lit(4)).alias("call"),
-        )
-        .distinct()
-    )

@@ -1,11 +1,11 @@
-"""Summaries by cell type and subsets of text matrices against plain SQL over the tables they build on."""
+"""Summaries by cell type against plain SQL over the tables they build on."""
 
 from __future__ import annotations
 
 import pytest
 
 from cellqc.operators import pooled as ops
-from cellqc.plans import matrix_files, pooled
+from cellqc.plans import pooled
 from cellqc.plans import queries as q
 from compare import diff, duckdb_over
 
@@ -32,23 +32,6 @@ SELECT i.label, i.gene_id, i.n AS n_cells, i.mean AS mean_in, o.mean AS mean_out
 FROM (SELECT * FROM sides WHERE inside) i LEFT JOIN (SELECT * FROM sides WHERE NOT inside) o USING (label, gene_id)
 """
 
-SUBSET_SQL = """
-WITH cells AS (
-  SELECT sample_id, barcode, sum(umi) AS n_counts, count(*) FILTER (WHERE umi > 0) AS n_genes,
-         100.0 * coalesce(sum(umi) FILTER (WHERE starts_with(symbol, 'MT-')), 0) / nullif(sum(umi), 0) AS percent_mito
-  FROM counts GROUP BY 1, 2
-),
-calls AS (
-  SELECT sample_id, regexp_replace(split_part(line, ',', 1), '-1$', '') AS barcode, split_part(line, ',', 4) AS call
-  FROM output_lines JOIN output_files USING (path) WHERE contains(path, '/gem_classification') AND line_no > 1
-)
-SELECT c.sample_id, c.barcode, c.gene_id, c.symbol AS gene_name, c.umi
-FROM counts c JOIN cells m USING (sample_id, barcode)
-WHERE m.n_counts <= 60000 AND m.n_genes >= 45 AND m.percent_mito <= 15
-  AND (c.sample_id NOT IN (SELECT sample_id FROM calls)
-       OR starts_with(c.gene_id, 'GRCh38_') AND (c.sample_id, c.barcode) IN (SELECT sample_id, barcode FROM calls WHERE call = 'GRCh38'))
-"""
-
 
 @pytest.fixture(scope="module")
 def db(spark, sf0001):
@@ -87,13 +70,3 @@ def test_marker_genes_of_a_single_label_have_nothing_to_compare_with(spark):
     assert (row.n_cells, row.frac_in) == (2, 0.5)
     assert row.mean_out is row.frac_out is row.log2_fold_change is row.t_score is None
     assert ops.marker_genes(counts, totals, labels.limit(0), axis).isEmpty()
-
-
-def test_subset_from_files(spark, sf0001):
-    con = duckdb_over(sf0001)
-    con.register("counts", matrix_files.load_matrix_files(spark, sf0001).toPandas())
-    expected = con.sql(SUBSET_SQL).df()
-    assert len(expected)
-    assert not diff(matrix_files.subset_from_files(spark, sf0001), expected)
-    found = {r.sample_id: r for r in matrix_files.discover_matrix_files(spark, sf0001).collect()}
-    assert any(r.classification_paths for r in found.values())
