@@ -1,181 +1,165 @@
-"""Exact k-nearest neighbours within groups, and shared-neighbour graph weights.
-
-Quadratic all-pairs search is out of the question for a group holding a third
-of all cells, so candidates come from a grid:
-
-1. Each group gets equal-frequency bins on its first two coordinates (edges
-   from ``percentile_approx``, a bounded sketch per group), about ``4k``-``8k``
-   points per 2-D bin.
-2. Round ``r`` compares each unresolved point with the points in the
-   ``(2R+1) x (2R+1)`` bins around its own and keeps the ``k`` nearest (full
-   Euclidean distance, ties by id).
-3. A point is resolved when its k-th distance is at most the 2-D distance from
-   the point to the border of the searched rectangle: every point outside is at
-   least that far in 2-D and hence in full space. The result is then exact.
-   Unresolved points go to the next round with ``R`` doubled; once the
-   rectangle covers the whole group every point resolves.
-
-Each round is one equi-join on the bin key and one ranked window per query
-point; lineage is cut after each round with a checkpoint in the shared
-checkpoint folder.
-"""
+"""k nearest neighbours within groups, and shared-neighbour graph weights.
 
-from __future__ import annotations
+Comparing all points of a group grows with its square, so points are compared in
+leaves of at most ``LEAF`` points:
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+1. Several random trees cut each group into leaves. Every cut projects the points
+   of a node on a random direction over all coordinates and splits them at the
+   quartiles, so the depth grows with the logarithm of the group.
+2. Each leaf gives its points their nearest neighbours in that leaf, and a point
+   keeps the ``k`` best over all trees.
+3. Neighbours of one point are often neighbours of each other. They are compared
+   among themselves, and rounds of this go on until they hardly find anything new.
 
-from cellqc.session import cut_lineage, iterative_planning
+A group that fits into one leaf has exact results after step 2. In larger groups a
+few neighbours may be missed; the work per point stays the same at every size.
+"""
 
-QUANTILE_STEPS = 256
+from __future__ import annotations
 
+from collections.abc import Sequence
 
-def _dist(a: Column, b: Column) -> Column:
-    return F.sqrt(
-        F.aggregate(F.zip_with(a, b, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, v: acc + v)
-    )
-
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def _binned(points: DataFrame, by: list[str], k: int, occupancy: int) -> DataFrame:
-    """Attach per-group bin edges and each point's 2-D bin."""
-    fracs = [i / QUANTILE_STEPS for i in range(1, QUANTILE_STEPS)]
-    stats = points.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n_group"),
-        F.percentile_approx(F.col("vec")[0], fracs, 10000).alias("qx"),
-        F.percentile_approx(F.col("vec")[1], fracs, 10000).alias("qy"),
+from cellqc.session import WorkTables, iterative_planning, ship_package, small_side
+
+LEAF = 1000
+TREES = 4
+QUARTILES = [0.25, 0.5, 0.75]
+SETTLED = 0.01  # share of neighbour places that a round must improve for another to follow
+
+
+def _distance(a: Column, b: Column) -> Column:
+    squares = F.zip_with(a, b, lambda x, y: (x - y) * (x - y))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, v: total + v))
+
+
+def _projection(level: int) -> Column:
+    """Position of ``vec`` along a direction drawn for the tree and the level."""
+
+    def weighted(x: Column, i: Column) -> Column:
+        return x * (F.pmod(F.xxhash64(i, F.col("tree"), F.lit(level)), F.lit(2001)) / 1000.0 - 1.0)
+
+    return F.aggregate(F.transform("vec", weighted), F.lit(0.0), lambda total, v: total + v)
+
+
+def _leaves(points: DataFrame, by: list[str], tables: WorkTables) -> DataFrame:
+    """``points`` once per tree, with ``tree`` and ``node``, the leaf they fall into."""
+    node_key = [*by, "tree", "node"]
+    sizes = points.groupBy(*by).agg((F.count("*") > LEAF).alias("split"))
+    trees = F.sequence(F.lit(0), F.when(F.col("split"), TREES - 1).otherwise(0))
+    open_nodes = points.join(small_side(tables.write(sizes)), by).withColumn("tree", F.explode(trees))
+    open_nodes = tables.write(open_nodes.withColumn("node", F.lit(0).cast("long")))
+    leaves, level = [open_nodes.where("not split")], 0
+    open_nodes = open_nodes.where("split")
+    while not open_nodes.isEmpty():
+        placed = open_nodes.withColumn("at", _projection(level))
+        cuts = placed.groupBy(*node_key).agg(F.percentile_approx("at", QUARTILES, 10000).alias("cuts"))
+        placed = placed.join(small_side(tables.write(cuts)), node_key)
+        # points that lie on several equal cuts are spread over the parts between them
+        below = F.size(F.filter("cuts", lambda c: c < F.col("at")))
+        equal = F.size(F.filter("cuts", lambda c: c == F.col("at")))
+        part = below + F.pmod(F.xxhash64("pid", F.lit(level)), equal + 1)
+        placed = tables.write(placed.withColumn("node", F.xxhash64("node", part)).drop("at", "cuts"))
+        full = placed.groupBy(*node_key).agg((F.count("*") > LEAF).alias("full"))
+        placed = placed.join(small_side(tables.write(full)), node_key)
+        leaves.append(placed.where("not full").drop("full"))
+        open_nodes, level = placed.where("full").drop("full"), level + 1
+    out = leaves[0]
+    for more in leaves[1:]:
+        out = out.unionByName(more)
+    return out
+
+
+def _nearest_in_leaf(by: list[str], k: int):
+    def search(leaf: pd.DataFrame) -> pd.DataFrame:
+        leaf = leaf.sort_values("pid", ignore_index=True)  # ties go to the smaller id
+        ids, x = leaf["pid"].to_numpy(), np.stack(leaf["vec"].to_numpy())
+        kept = min(k, len(ids) - 1)
+        parts = []
+        for start in range(0, len(ids), 64):
+            rows = np.arange(start, min(start + 64, len(ids)))
+            gaps = np.sqrt(((x[rows, None, :] - x[None, :, :]) ** 2).sum(-1))
+            gaps[np.arange(len(rows)), rows] = np.inf
+            best = np.argsort(gaps, axis=1, kind="stable")[:, :kept]
+            parts.append(
+                pd.DataFrame({
+                    "src": np.repeat(ids[rows], kept),
+                    "dst": ids[best].ravel(),
+                    "distance": np.take_along_axis(gaps, best, axis=1).ravel(),
+                })
+            )
+        found = pd.concat(parts, ignore_index=True)
+        for column in [*by, "split"]:
+            found[column] = leaf[column].iloc[0]
+        return found[[*by, "split", "src", "dst", "distance"]]
+
+    return search
+
+
+def _best(found: DataFrame, by: list[str], k: int) -> DataFrame:
+    """``near``: the ``k`` nearest of all neighbours found for each point, nearest first."""
+    nearest = found.groupBy(*by, "split", "src", "dst").agg(F.min("distance").alias("distance"))
+    near = F.slice(F.array_sort(F.collect_list(F.struct("distance", "dst"))), 1, k)
+    return nearest.groupBy(*by, "split", "src").agg(near.alias("near"))
+
+
+def _links(lists: DataFrame, by: list[str]) -> DataFrame:
+    return lists.select(*by, "split", "src", F.explode("near").alias("n")).select(*by, "split", "src", "n.dst", "n.distance")
+
+
+def _introduced(lists: DataFrame, points: DataFrame, by: list[str]) -> DataFrame:
+    """Links between points that one point has as neighbours, where they beat a point's worst neighbour."""
+    worst = lists.select(*by, F.col("src").alias("pid"), F.element_at("near", -1)["distance"].alias("worst"), "near")
+    known = worst.join(points, [*by, "pid"]).select(
+        *by, F.col("pid").alias("dst"), F.struct("pid", "vec", "worst", F.col("near.dst").alias("has")).alias("guest")
     )
-    nb = F.greatest(F.lit(1), F.floor(F.sqrt(F.col("n_group") / F.lit(float(occupancy * k))))).cast("int")
-    stats = stats.withColumn("n_bins", nb)
-
-    def edges(q: str) -> Column:
-        # n_bins - 1 cut points taken from the fine quantile grid
-        idx = F.sequence(F.lit(1), F.greatest(F.col("n_bins") - 1, F.lit(0)))
-        picked = F.transform(
-            idx,
-            lambda j: F.element_at(
-                F.col(q),
-                F.greatest(F.lit(1), (j * F.lit(QUANTILE_STEPS) / F.col("n_bins")).cast("int")),
-            ),
-        )
-        return F.when(F.col("n_bins") > 1, picked).otherwise(F.array().cast("array<double>"))
-
-    stats = stats.select(*by, "n_group", "n_bins", edges("qx").alias("ex"), edges("qy").alias("ey"))
-    j = points.join(F.broadcast(stats), by)
-    x = F.col("vec")[0]
-    y = F.col("vec")[1]
-    return j.select(
-        *points.columns,
-        "n_group",
-        "n_bins",
-        "ex",
-        "ey",
-        F.size(F.filter("ex", lambda e: e <= x)).alias("bx"),
-        F.size(F.filter("ey", lambda e: e <= y)).alias("by_"),
+    met = _links(lists, by).join(known, [*by, "dst"]).groupBy(*by, "src").agg(F.collect_list("guest").alias("guests"))
+    one = met.select(*by, "guests", F.explode("guests").alias("a"))
+    pairs = one.select(*by, "a", F.explode("guests").alias("b")).where("a.pid != b.pid and not array_contains(a.has, b.pid)")
+    found = pairs.select(
+        *by,
+        F.lit(True).alias("split"),
+        F.col("a.pid").alias("src"),
+        F.col("b.pid").alias("dst"),
+        _distance(F.col("a.vec"), F.col("b.vec")).alias("distance"),
+        F.col("a.worst").alias("worst"),
     )
+    return found.where("distance < worst").drop("worst").distinct()
 
 
-def _lower(edges: str, b: Column) -> Column:
-    return F.when(b <= F.lit(0), F.lit(float("-inf"))).otherwise(F.element_at(F.col(edges), b))
+def knn(points: DataFrame, k: int = 10, by: Sequence[str] = ("sample_id",), id_col: str = "barcode") -> DataFrame:
+    """The ``k`` nearest neighbours of every point within its group.
 
-
-def _upper(edges: str, b: Column, n_bins: Column) -> Column:
-    return F.when(b >= n_bins - F.lit(1), F.lit(float("inf"))).otherwise(
-        F.element_at(F.col(edges), b + F.lit(1))
-    )
-
-
-def knn(points: DataFrame, *args, **kwargs) -> DataFrame:
-    """Exact ``k`` nearest neighbours within groups (see :func:`_knn`)."""
-    with iterative_planning(points.sparkSession):
-        return _knn(points, *args, **kwargs)
-
-
-def _knn(
-    points: DataFrame,
-    k: int = 10,
-    by: tuple[str, ...] = ("sample_id",),
-    id_col: str = "barcode",
-    occupancy: int = 6,
-) -> DataFrame:
-    """Exact ``k`` nearest neighbours of every point within its group.
-
-    ``points`` has the ``by`` columns, ``id_col`` and ``vec`` (``array<double>``
-    with at least two entries). Returns ``(by..., src, dst, rank, distance)``;
-    ties are broken by the neighbour id.
+    ``points`` has the ``by`` columns, ``id_col`` (unique in its group) and ``vec``
+    (``array<double>``). Returns ``(by..., src, dst, rank, distance)``; equal
+    distances rank by neighbour id. A point alone in its group has no neighbours.
     """
-    by = list(by)
-    base = points.select(*by, F.col(id_col).alias("pid"), "vec")
-    binned = cut_lineage(_binned(base, by, k, occupancy))
-    cand_side = binned.select(*by, F.col("pid").alias("cid"), F.col("vec").alias("cvec"), "bx", "by_")
-    pending = binned.withColumn("radius", F.lit(1))
-    results: list[DataFrame] = []
-    while True:
-        r = F.col("radius")
-        offsets = F.sequence(-r, r)
-        queries = pending.select(
-            *by,
-            "pid",
-            "vec",
-            "bx",
-            "by_",
-            "n_group",
-            "n_bins",
-            "ex",
-            "ey",
-            "radius",
-            F.explode(offsets).alias("dx"),
-        ).select("*", F.explode(offsets).alias("dy"))
-        queries = queries.select(
-            "*",
-            (F.col("bx") + F.col("dx")).alias("kx"),
-            (F.col("by_") + F.col("dy")).alias("ky"),
-        ).filter(
-            (F.col("kx") >= 0) & (F.col("kx") < F.col("n_bins")) & (F.col("ky") >= 0) & (F.col("ky") < F.col("n_bins"))
-        )
-        pairs = queries.join(
-            cand_side.withColumnRenamed("bx", "kx").withColumnRenamed("by_", "ky"), [*by, "kx", "ky"]
-        ).filter(F.col("cid") != F.col("pid"))
-        pairs = pairs.withColumn("distance", _dist(F.col("vec"), F.col("cvec")))
-        w = Window.partitionBy(*by, "pid").orderBy("distance", "cid")
-        top = pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= F.lit(k))
-        x = F.col("vec")[0]
-        y = F.col("vec")[1]
-        nbins = F.col("n_bins")
-        margin = F.least(
-            x - _lower("ex", F.col("bx") - r),
-            _upper("ex", F.col("bx") + r, nbins) - x,
-            y - _lower("ey", F.col("by_") - r),
-            _upper("ey", F.col("by_") + r, nbins) - y,
-        )
-        per_query = top.groupBy(*by, "pid", "vec", "bx", "by_", "n_group", "n_bins", "ex", "ey", "radius").agg(
-            F.count(F.lit(1)).alias("found"),
-            F.max("distance").alias("kth"),
-            F.collect_list(F.struct("rank", "cid", "distance")).alias("nbrs"),
-        )
-        covers_all = (F.col("bx") - r <= 0) & (F.col("by_") - r <= 0) & (F.col("bx") + r >= nbins - 1) & (
-            F.col("by_") + r >= nbins - 1
-        )
-        wanted = F.least(F.lit(k), F.col("n_group") - F.lit(1))
-        resolved = covers_all | ((F.col("found") >= wanted) & (F.col("kth") <= margin))
-        round_out = cut_lineage(per_query.withColumn("resolved", resolved))
-        done = round_out.filter("resolved").select(*by, "pid", F.explode("nbrs").alias("n"))
-        results.append(done.select(*by, F.col("pid").alias("src"), F.col("n.cid").alias("dst"), "n.rank", "n.distance"))
-        # Points without any candidate in their rectangle never reach per_query; carry them too.
-        seen = round_out.select(*by, "pid")
-        missing = pending.join(seen, [*by, "pid"], "left_anti").filter(~covers_all)
-        pending = (
-            round_out.filter(~F.col("resolved"))
-            .select(*by, "pid", "vec", "bx", "by_", "n_group", "n_bins", "ex", "ey", "radius")
-            .unionByName(missing.select(*by, "pid", "vec", "bx", "by_", "n_group", "n_bins", "ex", "ey", "radius"))
-            .withColumn("radius", F.col("radius") * 2 + 1)
+    spark, by = points.sparkSession, list(by)
+    ship_package(spark)
+    tables = WorkTables(spark, "neighbours")
+    with iterative_planning(spark):
+        points = tables.write(points.select(*by, F.col(id_col).alias("pid"), "vec"))
+        types = {f.name: f.dataType.simpleString() for f in points.schema}
+        schema = ", ".join(f"`{c}` {types[c]}" for c in by)
+        schema += f", split boolean, src {types['pid']}, dst {types['pid']}, distance double"
+        leaves = _leaves(points, by, tables)
+        found = leaves.groupBy(*by, "tree", "node").applyInPandas(_nearest_in_leaf(by, k), schema)
+        lists = tables.write(_best(found, by, k))
+        places = k * lists.where("split").count()
+        new = places
+        while new > SETTLED * places:
+            better = tables.write(_introduced(lists.where("split"), points, by))
+            improved = tables.write(_best(_links(lists, by).unionByName(better), by, k))
+            new = _links(improved.where("split"), by).join(better, [*by, "src", "dst"], "left_semi").count()
+            tables.drop(lists, better)
+            lists = improved
+        return lists.select(*by, "src", F.posexplode("near").alias("at", "n")).select(
+            *by, "src", "n.dst", (F.col("at") + 1).alias("rank"), "n.distance"
         )
-        pending = cut_lineage(pending)
-        if pending.isEmpty():
-            break
-    out = results[0]
-    for r_df in results[1:]:
-        out = out.unionByName(r_df)
-    return cut_lineage(out)
 
 
 def shared_neighbour_graph(neighbours: DataFrame, by: tuple[str, ...] = ("sample_id",)) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Exact grid kNN against brute force, and modularity clusters on planted groups."""
+"""Nearest neighbours against brute force, and modularity clusters on planted groups."""
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
 from cellqc.operators.clustering import modularity_clusters
 from cellqc.operators.knn import knn, shared_neighbour_graph
@@ -30,6 +31,26 @@ def test_knn_is_exact(spark):
             assert mine == [b for _, b in order]
 
 
+def test_knn_finds_nearly_all_neighbours_of_groups_with_many_leaves(spark):
+    rng = np.random.default_rng(6)
+    n, k = 6000, 10
+    x = rng.normal(size=(n, 20)) * 0.85 ** np.arange(20)
+    x[:1500] = x[0]  # one place with more points than a leaf holds
+    df = spark.createDataFrame(pd.DataFrame({"sample_id": "S", "barcode": np.arange(n), "vec": list(x)}))
+    got = knn(df, k=k).toPandas()
+    assert (got.groupby("src").size() == k).all() and len(got) == n * k
+    assert not got.duplicated(["src", "dst"]).any() and (got["src"] != got["dst"]).all()
+    kth = got[got["rank"] == k].set_index("src")["distance"]
+    hits = []
+    for i in range(0, n, 40):
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        true_kth = np.sort(d)[k - 1]
+        assert kth[i] >= true_kth - 1e-9
+        hits.append((got.loc[got["src"] == i, "distance"] <= true_kth + 1e-9).mean())
+    assert np.mean(hits) > 0.95
+
+
 def test_modularity_separates_planted_groups(spark):
     rng = np.random.default_rng(5)
     centres = np.array([[0.0, 0.0], [20.0, 0.0], [0.0, 20.0]])
