@@ -12,9 +12,10 @@ read the stored tables of earlier ones:
 
 A run covers a contiguous range of stages (``all`` 1-6, ``only_qc`` 1-3,
 ``after_qc`` 4-6, ``until_integrate`` 1-5, ``only_integrate`` 6). A stage
-whose table is complete (a ``_SUCCESS`` marker) is read instead of
-recomputed, so a stopped run restarts from its last stored stage; the gather
-stage also skips samples already stored.
+whose table is complete (a ``_SUCCESS`` marker) and newer than that of the stage
+before it is read instead of recomputed. So a stopped run restarts from its last
+stored stage, and samples added to the gathered store reach all later stages. The
+gather stage skips samples already stored.
 """
 
 from __future__ import annotations
@@ -58,21 +59,39 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def written_at(spark: SparkSession, path: str) -> int:
+    """When a stored table last changed: the latest time among its files and partition folders."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max((f.getModificationTime() for f in fs.listStatus(hpath)), default=0)
+
+
+def _store_rows(spark: SparkSession, store: str) -> DataFrame:
+    # with a schema, sample ids that look like numbers stay text
+    types = {"sample_id": "string", "barcode": "string", "gene_id": "string"}
+    return spark.read.schema(", ".join(f"{c} {types.get(c, 'bigint')}" for c in GATHER_COLUMNS)).parquet(store)
+
+
+def read_store(spark: SparkSession, store: str) -> DataFrame:
+    """The counts of a gathered store."""
+    return _store_rows(spark, store).where("barcode is not null").select(*GATHER_COLUMNS)
+
+
 def upsert_samples(spark: SparkSession, store: str, sheet: DataFrame, barcode_lists: DataFrame, entries: DataFrame) -> None:
     """Gather the samples on ``sheet`` and replace exactly their partitions in ``store``.
 
     Gathering validates the delivery first (a listed sample without aligner
     entries raises), so a failed delivery leaves the store as it was. The
     write uses dynamic partition overwrite: partitions of samples not in this
-    delivery are untouched.
+    delivery are untouched. Every delivered sample also gets one row without a
+    barcode, so that its partition is replaced even if the delivery has no counts
+    for it; ``read_store`` leaves these rows out.
     """
     g = gather(sheet, barcode_lists, entries, validate=True)
-    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        g.counts.select(*GATHER_COLUMNS).write.mode("overwrite").partitionBy("sample_id").parquet(store)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    delivered = g.samples.select("sample_id").distinct()
+    rows = g.counts.select(*GATHER_COLUMNS).unionByName(delivered, allowMissingColumns=True)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("sample_id").parquet(store)
 
 
 def deliveries(sheet: DataFrame) -> list[str]:
@@ -88,7 +107,7 @@ def upsert_sample_counts(spark: SparkSession, folder: str, store: str | None = N
     for day in deliveries(inp.sample_sheet):
         batch = inp.sample_sheet.filter(F.to_date("sequenced_at").cast("string") == F.lit(day))
         upsert_samples(spark, store, batch, inp.barcode_lists, inp.matrix_entries)
-    return spark.read.parquet(store).select(*GATHER_COLUMNS)
+    return read_store(spark, store)
 
 
 def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Callable[[], DataFrame]]:
@@ -100,11 +119,11 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
         # each delivery replaces whole sample partitions, so a stored partition is a finished sample
         if path_exists(spark, path):
             # samples already stored are not gathered again (partition values come from the file listing)
-            stored = spark.read.parquet(path).select("sample_id").distinct()
+            stored = _store_rows(spark, path).select("sample_id").distinct()
             sheet = sheet.join(stored, "sample_id", "left_anti")
         if not sheet.isEmpty():
             upsert_samples(spark, path, sheet, inp.barcode_lists, inp.matrix_entries)
-        return spark.read.parquet(path)
+        return read_store(spark, path)
 
     def qc_stage() -> DataFrame:
         return finalize_plans.qc_calls(QCRun.of(spark, folder), "original")
@@ -113,7 +132,7 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
         return doublet_plans.doublet_detection(spark, folder)
 
     def pool_stage() -> DataFrame:
-        g = spark.read.parquet(f"{run_dir}/gather")
+        g = read_store(spark, f"{run_dir}/gather")
         samples = g.select("sample_id").distinct()
         axis = shared_features(inp.feature_lists, samples)
         return pooled_feature_stats(pooled_counts(g, inp.feature_lists, axis), axis)
@@ -146,6 +165,8 @@ def run_stages(spark: SparkSession, folder: str, run_dir: str, mode: str = "all"
         raise ValueError(f"unknown run mode {mode!r}; expected one of {sorted(RUN_MODES)}")
     first, last = RUN_MODES[mode]
     jobs = _stage_jobs(spark, folder, run_dir)
+    if first > 1 and not path_exists(spark, f"{run_dir}/{STAGES[first - 2]}"):
+        raise ValueError(f"mode {mode!r} starts from the stored stage {STAGES[first - 2]!r}, which {run_dir} does not have")
     status = []
     for i in range(first, last + 1):
         name = STAGES[i - 1]
@@ -156,7 +177,8 @@ def run_stages(spark: SparkSession, folder: str, run_dir: str, mode: str = "all"
             df = jobs[name]()
             status.append((i, name, "extended" if reused else "computed", df.count()))
             continue
-        if stage_done(spark, path):
+        before = f"{run_dir}/{STAGES[i - 2]}"
+        if stage_done(spark, path) and written_at(spark, path) >= written_at(spark, before):
             status.append((i, name, "reused", spark.read.parquet(path).count()))
             continue
         jobs[name]().write.mode("overwrite").parquet(path)
@@ -164,9 +186,13 @@ def run_stages(spark: SparkSession, folder: str, run_dir: str, mode: str = "all"
     return spark.createDataFrame(status, "stage_no int, stage string, status string, n_rows bigint")
 
 
-def run_all_stages(spark: SparkSession, folder: str, mode: str = "all") -> DataFrame:
-    """Run the whole chain (or the named part of it) in a new run folder; one status row per stage."""
-    return run_stages(spark, folder, work_folder(spark, "run"), mode)
+def run_all_stages(spark: SparkSession, folder: str, mode: str = "all", run_dir: str | None = None) -> DataFrame:
+    """Run the whole chain, or the named part of it; one status row per stage.
+
+    Without ``run_dir`` the run gets a new folder. Modes that start after the first
+    stage need the folder of a run that has stored the stages before.
+    """
+    return run_stages(spark, folder, run_dir or work_folder(spark, "run"), mode)
 
 
 def resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
