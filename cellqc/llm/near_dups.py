@@ -9,12 +9,12 @@ are compared by the exact weighted Jaccard similarity; 0.8 or more links them,
 and linked documents form a class.
 
 Exact copies are set aside first and take the class of their first document. In
-a band's bucket, members are compared to one centre, not to each other: the
-member that meets most others over all its bands, which is the least edited copy.
-Members that do not join the centre's class meet again in finer buckets, of
-documents that agree on two bands, with centres of their own. So the work grows
-with the members of a bucket, not with their pairs. Two documents of a large
-bucket stay apart if neither joins a centre that leads to the other.
+a band's bucket, members are first compared to one centre: the member that meets
+most others over all its bands, which is the least edited copy. Most near copies
+join its class. Where a bucket still holds several classes, every member is then
+compared to all members of other classes, so that all documents that meet are
+either in one class or known to differ. Blocks of members meet for this, which
+reads a text once for each block and not for each pair.
 
 Document frequencies are kept in a table of fixed size by shingle hash, less what
 chance collisions add, so the weights that tasks share do not grow with the corpus.
@@ -44,6 +44,8 @@ BANDS, ROWS = 10, 4
 FREQUENCY_CELLS = 1 << 18
 SLICE_CHARS = 1_000_000
 CHUNK = 1 << 14  # shingles sampled at once, to stay in the processor's cache
+BLOCK = 200  # members of a bucket that are compared to another block at once
+COLUMNS = 1 << 12  # shingles in the table of a pair of blocks at once
 UNIFORM = (np.arange(1 << 16) + 0.5) / (1 << 16)  # what 16 random bits stand for
 MINUS_LOG = -np.log(UNIFORM).astype(np.float32)
 GRID = np.linspace(0, 20, 1 << 18)
@@ -190,6 +192,64 @@ def similarities(left: list[str], right: list[str], idf: np.ndarray) -> np.ndarr
     return shared / np.maximum(np.bincount(pair, weights, pairs) - shared, 1e-9)
 
 
+def similarity_table(texts: pd.Series, left: np.ndarray, right: np.ndarray, idf: np.ndarray) -> np.ndarray:
+    """Weighted Jaccard similarity of each text at the places ``left`` to each other one at the places ``right``.
+
+    The n-th occurrence of a shingle counts as a shingle of its own, so that what
+    two texts share is a product of tables of zeros and ones.
+    """
+    docs, hashes, weights = [], [], []
+    for part in slices(texts):
+        doc, runs, counts = shingles(texts[part].tolist())
+        nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        docs.append(np.repeat(doc + part.start, counts))
+        hashes.append(mix(np.repeat(runs, counts) + nth.astype(np.uint64)))
+        weights.append(np.repeat(idf[cells(runs)].astype(float), counts))
+    doc, weight = np.concatenate(docs), np.concatenate(weights)
+    total = np.bincount(doc, weight, len(texts))
+    _, column, found = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    common = found > 1
+    kept = common[column]
+    doc, weight, column = doc[kept], weight[kept], (np.cumsum(common) - 1)[column[kept]]
+    order = np.argsort(column)
+    doc, weight, column = doc[order], weight[order], column[order]
+    shared = np.zeros((len(left), len(right)))
+    for start in range(0, int(common.sum()), COLUMNS):
+        at = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        present, weighted = np.zeros((2, len(texts), COLUMNS))
+        present[doc[at], column[at] - start] = 1
+        weighted[doc[at], column[at] - start] = weight[at]
+        shared += weighted[left] @ present[right].T
+    return shared / np.maximum(total[left][:, None] + total[right] - shared, 1e-9)
+
+
+def block_meetings(apart: DataFrame) -> DataFrame:
+    """The pairs of blocks, ``first, second``, that each row ``band, key, id, class`` belongs to as part of ``block``.
+
+    Only buckets of several classes count. The largest class of a bucket has
+    blocks of its own, which meet those of the other members but not each other.
+    """
+    classes = apart.groupBy("band", "key", "class").agg(F.count("*").alias("n"))
+    buckets = classes.groupBy("band", "key").agg(
+        F.max(F.struct("n", "class")).alias("main"), F.sum("n").alias("size"), F.count("*").alias("classes")
+    )
+    buckets = buckets.where("classes > 1").select(
+        "band",
+        "key",
+        F.col("main.class").alias("main"),
+        F.ceil((F.col("size") - F.col("main.n")) / BLOCK).alias("others"),
+        F.ceil(F.col("main.n") / BLOCK).alias("mains"),
+    )
+    spread = F.xxhash64("id")
+    block = F.when(F.col("class") == F.col("main"), F.col("others") + F.pmod(spread, "mains")).otherwise(F.pmod(spread, "others"))
+    met = F.expr("""
+        transform(sequence(0, least(block, others - 1)), i -> struct(i as first, block as second))
+        || if(block < others, transform(sequence(block + 1, others + mains - 1), i -> struct(block as first, i as second)), array())
+    """)
+    rows = apart.join(buckets, ["band", "key"]).withColumn("block", block)
+    return rows.select("band", "key", "id", "class", "block", F.explode(met).alias("pair")).select("*", "pair.*").drop("pair")
+
+
 def exact_copies(docs: DataFrame, tables: WorkTables) -> DataFrame:
     """``id, first`` for every document that repeats the text of one with a smaller id."""
     digests = tables.write(docs.select("id", F.md5("text").alias("digest")))
@@ -229,32 +289,33 @@ def near_duplicates(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
                 alike = similarities(part["text_a"].tolist(), part["text_b"].tolist(), idf.value) >= SIMILARITY
                 yield part.loc[alike, ["a", "b"]]
 
-    def compare_to_centres(waiting: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The links found, and every member next to its bucket's centre."""
-        centre = waiting.groupBy("band", "key").agg(
-            F.max(F.struct("met", (-F.col("id")).alias("minus"))).alias("top"), F.count("*").alias("n")
-        )
-        centre = tables.write(centre.where("n > 1").select("band", "key", (-F.col("top.minus")).alias("centre")))
-        compared = tables.write(waiting.join(small_side(centre), ["band", "key"]).where("id != centre"))
-        pairs = tables.write(compared.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
-        pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-        pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-        return tables.write(pairs.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long")), compared
-
-    links, compared = compare_to_centres(waiting)
-    classes = tables.write(connected_components(links))
-    own = classes.select("id", F.col("component").alias("own"))
-    its = small_side(classes.select(F.col("id").alias("centre"), F.col("component").alias("its")))
-    apart = compared.join(small_side(own), "id", "left").join(its, "centre", "left")
-    apart = tables.write(apart.where("not coalesce(own = its, false)").select("id", "met").distinct())
-    pairs_of_bands = [
-        F.xxhash64(F.lit(shift), F.col("keys")[band], F.col("keys")[(band + shift) % BANDS])
-        for shift in (1, 2)
-        for band in range(BANDS)
-    ]
-    finer = signed.join(small_side(apart), "id").select("id", "met", F.posexplode(F.array(*pairs_of_bands)).alias("band", "key"))
-    more, _ = compare_to_centres(tables.write(finer))
-    classes = tables.write(connected_components(links.unionAll(more)))
+    centre = waiting.groupBy("band", "key").agg(F.max(F.struct("met", (-F.col("id")).alias("minus"))).alias("top"))
+    centre = tables.write(centre.select("band", "key", (-F.col("top.minus")).alias("centre")))
+    compared = tables.write(waiting.join(small_side(centre), ["band", "key"]).where("id != centre"))
+    pairs = tables.write(compared.select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct())
+    pairs = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+    pairs = pairs.join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+    links = tables.write(pairs.select("a", "b", "text_a", "text_b").mapInPandas(verify, "a long, b long"))
+    classes = small_side(tables.write(connected_components(links)))
+
+    def compare_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+        """Links between two blocks, one for each member and class. Pairs that met in an earlier band are left to it."""
+        left, right = (np.flatnonzero(rows["block"] == rows[side].iloc[0]) for side in ("first", "second"))
+        ids, own, keys = rows["id"].to_numpy(), rows["class"].to_numpy(), np.stack(rows["keys"])
+        new = own[left][:, None] != own[right]
+        for band in range(rows["band"].iloc[0]):
+            new &= keys[left, band][:, None] != keys[right, band]
+        if not new.any():
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        a, b = np.nonzero(new & (similarity_table(rows["text"], left, right, idf.value) >= SIMILARITY))
+        found = pd.DataFrame({"a": ids[left[a]], "b": ids[right[b]], "class": own[right[b]]})
+        return found.drop_duplicates(["a", "class"])[["a", "b"]]
+
+    apart = compared.join(classes, "id", "left").select("band", "key", "id", F.coalesce("component", "id").alias("class"))
+    meetings = tables.write(block_meetings(tables.write(apart)))
+    meetings = meetings.join(signed, "id").join(texts, "id")
+    more = meetings.groupBy("band", "key", "first", "second").applyInPandas(compare_blocks, "a long, b long")
+    classes = tables.write(connected_components(links.unionAll(tables.write(more))))
     linked = small_side(classes.select(F.col("id").alias("first"), F.col("component").alias("class_id")))
     firsts = docs.select("id").join(small_side(copies), "id", "left").select("id", F.coalesce("first", "id").alias("first"))
     return firsts.join(linked, "first", "left").select("id", F.coalesce("class_id", "first").alias("class_id"))

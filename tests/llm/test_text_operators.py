@@ -100,6 +100,34 @@ def test_near_copies_share_a_class(spark):
     assert (got[1000], got[1001], got[1002], got[1003]) == (1000, 1000, 1002, 1002)
 
 
+def test_near_duplicates_equal_comparing_all_that_meet(spark):
+    rng = random.Random(8)
+    texts = []
+    for _ in range(4):
+        base = invented_text(rng, 200).split()
+        for _ in range(50):  # copies that differ from one another about as much as a class allows
+            words = list(base)
+            for at in rng.sample(range(200), rng.randint(1, 5)):
+                words[at] = invented_text(rng, 1)
+            texts.append(" ".join(words))
+        for _ in range(30):  # a chain, whose ends have little in common
+            for at in rng.sample(range(200), 2):
+                base[at] = invented_text(rng, 1)
+            texts.append(" ".join(base))
+    docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
+    idf = near_dups.rarity(docs.select("text"))
+    keys = np.array(near_dups.band_keys(texts, idf))
+    meet = [(a, b) for a in range(len(texts)) for b in range(a) if (keys[a] == keys[b]).any()]
+    alike = near_dups.similarities([texts[a] for a, _ in meet], [texts[b] for _, b in meet], idf) >= near_dups.SIMILARITY
+    want = list(range(len(texts)))
+    for (a, b), linked in zip(meet, alike, strict=True):
+        if linked:
+            low, high = sorted((want[a], want[b]))
+            want = [low if c == high else c for c in want]
+    got = {r.id: r.class_id for r in near_dups.near_duplicates(docs, "doc_id", "text").collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_weighted_samples_agree_as_often_as_texts_are_alike():
     idf = np.linspace(1, 2, near_dups.FREQUENCY_CELLS).astype(np.float32)
     a, b = (" ".join(f"w{i}" for i in span) for span in (range(400), range(60, 430)))
