@@ -5,6 +5,11 @@ by its word count and link density, those of its neighbours, and what encloses
 it. A decision tree trained on a small labelled table (``BLOCKS``) keeps the
 article's blocks and leaves menus, notices, adverts and the like.
 
+Class names that sound like side text also stand on wrappers of the whole page or
+article. So such a name counts less the more of the page's words its element holds,
+and less again if the page's heading is among them. What encloses the page's main
+part is never side text.
+
 A null or empty page, and a page without article blocks, gives an empty text.
 Scripts, styles and comments never become blocks; broken markup is read as a
 browser would, and text outside any element is a block like others.
@@ -14,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -29,14 +35,17 @@ INLINE = set(
 )
 UNSHOWN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-SIDE_ELEMENTS = {"nav", "footer", "aside", "form", "button", "select", "dialog", "menu"}
+SIDE_ELEMENTS = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
 SIDE_NAMES = re.compile(
     r"(?i)\b(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|sidebar|widget"
     r"|footer|masthead|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal)\b"
 )
+# Names that tell what a page has, not what the element is: has-sidebar, comments-open.
+STATE_NAMES = re.compile(r"(?i)(?<!\S)((has|no|with|without)[-_]\S+|\S+[-_](open|closed|enabled|disabled|on|off))(?!\S)")
 ARTICLE_ELEMENTS = {"article", "main"}
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_side"]
+HEADING_SHARE = 0.6  # share of the page's words that the page's heading stands for
 # Labelled blocks: the features in the order above, then 1 for article text and 0 for the rest.
 BLOCKS = [
     (1, 1.0, 0, 0.0, 1, 1.0, 0, 1, 0),
@@ -66,16 +75,44 @@ BLOCKS = [
     (5, 0.8, 2, 1.0, 4, 1.0, 0, 0, 0),
     (12, 0.9, 6, 1.0, 9, 0.8, 0, 0, 0),
     (3, 1.0, 80, 0.0, 2, 1.0, 0, 0, 0),
+    # Wrappers with a side name, then side text with one.
+    (40, 0.0, 3, 1.0, 55, 0.0, 0, 0.0, 1),
+    (7, 0.0, 3, 1.0, 40, 0.0, 0, 0.05, 1),
+    (65, 0.1, 40, 0.0, 30, 0.0, 0, 0.1, 1),
+    (70, 0.0, 8, 0.0, 45, 0.0, 1, 0.1, 1),
+    (12, 0.0, 50, 0.0, 60, 0.1, 1, 0.15, 1),
+    (50, 0.0, 70, 0.0, 3, 1.0, 0, 0.15, 1),
+    (2, 1.0, 1, 1.0, 3, 1.0, 0, 0.05, 0),
+    (4, 1.0, 60, 0.0, 2, 1.0, 0, 0.1, 0),
+    (4, 0.0, 0, 0.0, 2, 1.0, 0, 0.35, 0),
+    (45, 0.0, 60, 0.0, 35, 0.0, 0, 0.35, 0),
+    (30, 0.0, 45, 0.0, 50, 0.0, 1, 0.4, 0),
+    (80, 0.1, 30, 0.0, 0, 0.0, 0, 0.7, 0),
+    (7, 0.0, 90, 0.0, 40, 0.0, 1, 0.9, 0),
 ]
 
 
+@dataclass(eq=False, slots=True)
+class Element:
+    """An open or closed element, and what the page says about it so far."""
+
+    tag: str
+    side: bool  # menus, footers and the like by their element
+    named: bool  # side text by its class, id or role, or a form
+    words: int = 0
+    heading: bool = False
+
+
 class BlockParser(HTMLParser):
-    """Collects ``[text, words, words inside links, in an article, in a side element]`` for each block."""
+    """Collects ``[text, words, words inside links, enclosing elements]`` for each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self._open: list[tuple[str, bool]] = []  # element, whether it is a side element
+        self.words = 0
+        self._open: list[Element] = []
+        self._headed = False
+        self._parts: list[tuple[Element, list[Element]]] = []  # outermost articles, with what encloses them
         self._text: list[str] = []
         self._linked: list[str] = []
 
@@ -88,12 +125,20 @@ class BlockParser(HTMLParser):
             self._text.append(" ")
         if tag not in VOID:
             names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            inside = any(t in ARTICLE_ELEMENTS for t, _ in self._open)
-            side = tag in SIDE_ELEMENTS or (not inside and (tag == "header" or "header" in names.lower().split()))
-            side = side or (tag not in ARTICLE_ELEMENTS | {"html", "body"} and bool(SIDE_NAMES.search(names)))
+            names = STATE_NAMES.sub("", names)
+            inside = any(e.tag in ARTICLE_ELEMENTS for e in self._open)
+            side = tag in SIDE_ELEMENTS or (not inside and tag == "header")
+            named = tag == "form" or (not inside and "header" in names.lower().split()) or bool(SIDE_NAMES.search(names))
+            element = Element(tag, side, named and tag not in ARTICLE_ELEMENTS | {"html", "body"})
             if tag == "p":
                 self._close("p", within={"div", "article", "section", "li", "td", "blockquote", "aside", "footer", "nav"})
-            self._open.append((tag, side))
+            if tag in ARTICLE_ELEMENTS and not inside:
+                self._parts.append((element, list(self._open)))
+            self._open.append(element)
+            if tag == "h1" and not self._headed:
+                self._headed = True
+                for e in self._open:
+                    e.heading = True
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
@@ -102,30 +147,36 @@ class BlockParser(HTMLParser):
 
     def _close(self, tag: str, within: set[str] = frozenset()) -> None:
         for at in range(len(self._open) - 1, -1, -1):
-            if self._open[at][0] == tag:
+            if self._open[at].tag == tag:
                 del self._open[at:]
                 return
-            if self._open[at][0] in within:
+            if self._open[at].tag in within:
                 return
 
     def handle_data(self, data: str) -> None:
-        if any(tag in UNSHOWN for tag, _ in self._open):
+        if any(e.tag in UNSHOWN for e in self._open):
             return
         self._text.append(data)
-        if any(tag == "a" for tag, _ in self._open):
+        if any(e.tag == "a" for e in self._open):
             self._linked.append(data)
 
     def _end_block(self) -> None:
         words = "".join(self._text).split()
         if words:
             linked = len(" ".join(self._linked).split())
-            inside = any(t in ARTICLE_ELEMENTS for t, _ in self._open)
-            self.blocks.append([" ".join(words), len(words), linked, inside, any(s for _, s in self._open)])
+            self.blocks.append([" ".join(words), len(words), linked, list(self._open)])
+            self.words += len(words)
+            for element in self._open:
+                element.words += len(words)
         self._text, self._linked = [], []
 
     def finish(self) -> list[list]:
         self.close()
         self._end_block()
+        for part, around in self._parts:
+            if part.tag == "main" or part.heading or 2 * part.words > self.words:
+                for element in around:
+                    element.side = element.named = False
         return self.blocks
 
 
@@ -134,11 +185,19 @@ def page_blocks(html: str | None) -> list[dict]:
     parser = BlockParser()
     parser.feed(html or "")
     blocks = parser.finish()
-    outside = ["", 0, 0, False, False]
+    outside = ["", 0, 0, []]
 
     def density(block: list) -> float:
         return block[2] / block[1] if block[1] else 0.0
 
+    def in_side(block: list) -> float:
+        """1 in side elements, 0 outside; for side names, the part of the page that the innermost such element leaves out."""
+        if any(e.side for e in block[3]):
+            return 1.0
+        innermost = next((e for e in reversed(block[3]) if e.named), None)
+        held = innermost.words / parser.words + HEADING_SHARE * innermost.heading if innermost else 1.0
+        return max(0.0, 1 - held)
+
     return [
         {
             "text": now[0],
@@ -148,8 +207,8 @@ def page_blocks(html: str | None) -> list[dict]:
             "links_before": density(before),
             "words_after": after[1],
             "links_after": density(after),
-            "in_article": int(now[3]),
-            "in_side": int(now[4]),
+            "in_article": int(any(e.tag in ARTICLE_ELEMENTS for e in now[3])),
+            "in_side": in_side(now),
         }
         for before, now, after in zip([outside, *blocks], blocks, [*blocks[1:], outside])
     ]

@@ -197,6 +197,27 @@ def test_page_text_keeps_the_article_only(spark):
     assert sorted(got) == ["", "", "Title & more\nFirst line goes on here.\nShort."]
 
 
+def test_page_text_survives_wrappers_with_side_names(spark):
+    rng = random.Random(9)
+    title, first, second, remark = (invented_text(rng, n) for n in (6, 60, 40, 25))
+    menu, text = "<ul><li><a href='/'>Home</a><li><a href='/a'>About us</a></ul>", f"<h1>{title}</h1><p>{first}</p><p>{second}</p>"
+    remarks = f"<div id='comments'><p>{remark}</p><p>{remark}</p></div>"
+    pages = [
+        f"<div class='content has-sidebar'>{menu}{text}{remarks}</div>",
+        f"<div class='site-content no-sidebar'><article>{text}</article>{remarks}</div>",
+        f"<div class='post comments-open'>{text}</div>{remarks}",
+        f"<form action='/'>{menu}{text}{remarks}</form>",
+        f"<div class='sidebar-layout'>{menu}<article>{text}{remarks}</article></div>",
+        f"<div class='sidebar-layout'>{menu}{text}</div>{remarks}<div class='sidebar'><p>{remark}</p></div>",
+        f"<nav>{menu}<main>{text}</main>{remarks}",
+        f"<div>{text}</div><div id='comments'><article><p>{remark}</p></article><article><p>{remark}</p></article></div>",
+        f"<article><h1>{title}</h1><div class='social-story'><p>{first}</p><p>{second}</p></div></article><footer>{remark}</footer>",
+    ]
+    rows = spark.createDataFrame(list(enumerate(pages)), "id long, html string")
+    got = {r.id: r.text for r in html_text.extract_text(rows, "html").collect()}
+    assert got == dict.fromkeys(range(len(pages)), f"{title}\n{first}\n{second}")
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(300, 6)), 1)
