@@ -8,11 +8,11 @@ nodes may move: node ``i`` in community ``C`` joins the neighbouring community
 
 (``w(i, D)``: edge weight from ``i`` into ``D``; ``k_i``: weighted degree;
 ``tot(D)``: total degree of ``D`` without ``i``; ``2m``: total degree of the
-group), if that beats staying. Moving only half the nodes per round keeps
-simultaneous moves from oscillating. Rounds stop when no node would gain by
-moving, or after
-``max_rounds``. As in Louvain, communities then become the nodes of a
-contracted graph and local moving repeats there (up to ``max_levels``).
+group), if that beats staying. Moves made at once can undo each other's gain: a
+round that does not raise a group's modularity is taken back and tried again with
+half as many nodes, down to the single best move. Rounds end when no move raises
+modularity. As in Louvain, communities then become the nodes of a contracted
+graph and local moving repeats there, until no communities merge.
 Communities are finally split into connected pieces by
 propagating the smallest member id along intra-community edges, so the
 cluster id is the smallest member of each connected piece.
@@ -24,11 +24,14 @@ and lineage is cut each round with a checkpoint in the shared folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellqc.session import cut_lineage, iterative_planning
 
+LEAST_RISE = 1e-9  # in modularity; sums of the same terms in another order differ by less
 QC_RESOLUTIONS = tuple(round(0.1 * i, 1) for i in range(1, 11))
 
 
@@ -47,8 +50,6 @@ def _modularity_clusters(
     edges: DataFrame,
     resolutions: tuple[float, ...] = (0.2,),
     by: tuple[str, ...] = ("sample_id",),
-    max_rounds: int = 15,
-    max_levels: int = 3,
 ) -> DataFrame:
     """Cluster every group's graph at every resolution.
 
@@ -66,8 +67,8 @@ def _modularity_clusters(
     base = cut_lineage(edges.select(*by, "src", "dst", "weight"))
     level_edges = cut_lineage(_with_resolutions(base, resolutions))
     assign = None
-    for level in range(max_levels):
-        labels = _local_moving(level_edges, keys, max_rounds, level)
+    for level in count():
+        labels = _local_moving(level_edges, keys, level)
         if assign is None:
             assign = labels.select(*keys, "node", "label")
         else:
@@ -75,8 +76,7 @@ def _modularity_clusters(
                 labels.select(*keys, F.col("node").alias("label"), F.col("label").alias("up")), [*keys, "label"]
             ).select(*keys, "node", F.col("up").alias("label"))
         assign = cut_lineage(assign)
-        merged = labels.filter(F.col("node") != F.col("label")).limit(1).count()
-        if merged == 0 or level == max_levels - 1:
+        if labels.filter(F.col("node") != F.col("label")).isEmpty():
             break
         m = labels.select(*keys, "node", "label")
         level_edges = cut_lineage(
@@ -88,68 +88,83 @@ def _modularity_clusters(
     return split_components(base, assign, by)
 
 
-def _local_moving(edges: DataFrame, keys: list[str], max_rounds: int, level: int) -> DataFrame:
-    """Hashed half-moves to the best neighbouring community until nothing moves."""
+def _local_moving(edges: DataFrame, keys: list[str], level: int) -> DataFrame:
+    """Hashed moves to the best neighbouring community until none raises the group's modularity."""
     degree = edges.groupBy(*keys, "src").agg(F.sum("weight").alias("k")).withColumnRenamed("src", "node")
     total = degree.groupBy(*keys).agg(F.sum("k").alias("m2"))
     nodes = cut_lineage(degree.join(F.broadcast(total), keys))
-    labels = cut_lineage(nodes.select(*keys, "node", F.col("node").alias("label")))
     # a node's own self-loop is not an edge into any community
     links = edges.filter(F.col("src") != F.col("dst"))
-    for rnd in range(max_rounds):
-        with_k = labels.join(nodes, [*keys, "node"])
-        tot = with_k.groupBy(*keys, "label").agg(F.sum("k").alias("tot"))
-        nbr = (
-            links.join(labels.select(*keys, F.col("node").alias("dst"), F.col("label").alias("nlabel")), [*keys, "dst"])
-            .groupBy(*keys, "src", "nlabel")
-            .agg(F.sum("weight").alias("w_in"))
-            .withColumnRenamed("src", "node")
+    start = nodes.select(*keys, "node", F.col("node").alias("label"), F.lit(0).alias("moved"))
+    scored = cut_lineage(_best_moves(start, nodes, links, keys))
+    state = scored.drop("moved").join(_group_scores(scored, keys).drop("movers"), keys).withColumn("halvings", F.lit(1))
+    state = cut_lineage(state)
+    for rnd in count():
+        # groups without a leader have settled
+        unsettled = state.filter(F.col("leader").isNotNull())
+        if unsettled.isEmpty():
+            return state.select(*keys, "node", "label")
+        drawn = F.pmod(F.xxhash64("node", F.lit(rnd), F.lit(level)), F.pow(F.lit(2), "halvings").cast("long")) == 0
+        moves = F.col("rise").isNotNull() & (drawn | (F.col("node") == F.col("leader")))
+        trial = unsettled.select(
+            *keys, "node", F.when(moves, F.col("best_label")).otherwise(F.col("label")).alias("label"), moves.cast("int").alias("moved")
         )
-        cand = (
-            nbr.join(with_k, [*keys, "node"])
-            .join(tot.withColumnRenamed("label", "nlabel"), [*keys, "nlabel"])
-            .withColumn(
-                "tot_wo",
-                F.when(F.col("nlabel") == F.col("label"), F.col("tot") - F.col("k")).otherwise(F.col("tot")),
-            )
-            .withColumn(
-                "gain",
-                F.col("w_in") - F.col("resolution") * F.col("k") * F.col("tot_wo") / F.col("m2"),
+        scored = cut_lineage(_best_moves(trial, nodes, links, keys))
+        after = scored.join(_group_scores(scored, keys), keys)
+        after = after.select(*keys, "node", F.struct("label", "best_label", "rise", "quality", "leader", "movers").alias("new"))
+        rose = F.coalesce(F.col("new.quality") > F.col("quality") + F.lit(LEAST_RISE), F.lit(False))
+        state = cut_lineage(
+            state.join(after, [*keys, "node"], "left").select(
+                *keys,
+                "node",
+                *[F.when(rose, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ("label", "best_label", "rise", "quality")],
+                F.when(rose, F.col("new.leader")).when(F.col("new.movers") > 1, F.col("leader")).alias("leader"),
+                F.when(rose, F.greatest(F.col("halvings") - 1, F.lit(1))).otherwise(F.least(F.col("halvings") + 1, F.lit(62))).alias("halvings"),
             )
         )
-        own_tot = tot.select(*keys, "label", F.col("tot").alias("own_tot"))
-        stay = with_k.join(own_tot, [*keys, "label"]).select(
-            *keys,
-            "node",
-            "label",
-            # gain of staying when no neighbour shares the community is the penalty term alone
-            (-F.col("resolution") * F.col("k") * (F.col("own_tot") - F.col("k")) / F.col("m2")).alias("stay_alone"),
-        )
-        best = cand.groupBy(*keys, "node").agg(
-            F.max_by("nlabel", F.struct(F.col("gain"), -F.xxhash64("nlabel"), F.col("nlabel"))).alias("best_label"),
-            F.max("gain").alias("best_gain"),
-            F.max(F.when(F.col("nlabel") == F.col("label"), F.col("gain"))).alias("stay_gain"),
-        )
-        active = (F.abs(F.xxhash64(F.col("node"), F.lit(rnd), F.lit(level))) % F.lit(2)) == F.lit(0)
-        wants = (
-            F.col("best_gain").isNotNull()
-            & (F.col("best_gain") > F.coalesce(F.col("stay_gain"), F.col("stay_alone")) + F.lit(1e-12))
-            & (F.col("best_label") != F.col("label"))
-        )
-        moved = stay.join(best, [*keys, "node"], "left").select(
-            *keys,
-            "node",
-            "label",
-            F.when(active & wants, F.col("best_label")).otherwise(F.col("label")).alias("new_label"),
-            F.coalesce(wants, F.lit(False)).alias("wants"),
-        )
-        moved = cut_lineage(moved)
-        # stable when no node, active or not, would gain by moving
-        unstable = moved.filter("wants").limit(1).count()
-        labels = moved.select(*keys, "node", F.col("new_label").alias("label"))
-        if unstable == 0:
-            break
-    return labels
+
+
+def _group_scores(scored: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group its modularity but for a constant, the node that gains most by moving, and how many nodes moved."""
+    gains = F.when(F.col("rise").isNotNull(), F.struct("rise", "node"))
+    return scored.groupBy(*keys).agg(
+        F.sum("stay").alias("quality"), F.max(gains)["node"].alias("leader"), F.sum("moved").alias("movers")
+    )
+
+
+def _best_moves(labels: DataFrame, nodes: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Adds to each node its best community, its part in the modularity now (``stay``) and what moving adds (``rise``).
+
+    ``rise`` is null where staying is best.
+    """
+    with_k = labels.join(nodes, [*keys, "node"])
+    tot = with_k.groupBy(*keys, "label").agg(F.sum("k").alias("tot"))
+    nbr = (
+        links.join(labels.select(*keys, F.col("node").alias("dst"), F.col("label").alias("nlabel")), [*keys, "dst"])
+        .groupBy(*keys, "src", "nlabel")
+        .agg(F.sum("weight").alias("w_in"))
+        .withColumnRenamed("src", "node")
+    )
+    tot_wo = F.when(F.col("nlabel") == F.col("label"), F.col("tot") - F.col("k")).otherwise(F.col("tot"))
+    cand = (
+        nbr.join(with_k, [*keys, "node"])
+        .join(tot.withColumnRenamed("label", "nlabel"), [*keys, "nlabel"])
+        .withColumn("gain", (F.col("w_in") - F.col("resolution") * F.col("k") * tot_wo / F.col("m2")) / F.col("m2"))
+    )
+    best = cand.groupBy(*keys, "node").agg(
+        F.max_by("nlabel", F.struct(F.col("gain"), -F.xxhash64("nlabel"), F.col("nlabel"))).alias("best_label"),
+        F.max("gain").alias("best_gain"),
+        F.max(F.when(F.col("nlabel") == F.col("label"), F.col("gain"))).alias("stay_gain"),
+    )
+    # gain of staying when no neighbour shares the community is the penalty term alone
+    alone = -F.col("resolution") * F.col("k") * (F.col("tot") - F.col("k")) / F.col("m2") / F.col("m2")
+    rise = F.col("best_gain") - F.col("stay")
+    return (
+        with_k.join(tot, [*keys, "label"])
+        .join(best, [*keys, "node"], "left")
+        .withColumn("stay", F.coalesce("stay_gain", alone))
+        .select(*keys, "node", "label", "moved", "best_label", "stay", F.when(rise > F.lit(LEAST_RISE), rise).alias("rise"))
+    )
 
 
 def split_components(edges: DataFrame, labels: DataFrame, by: list[str]) -> DataFrame:

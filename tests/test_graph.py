@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 
@@ -67,3 +69,16 @@ def test_modularity_separates_planted_groups(spark):
         assert block.count(top) >= 36
         others = labels[: g * 40] + labels[(g + 1) * 40 :]
         assert top not in others
+
+
+def test_no_two_clusters_are_left_that_modularity_would_merge(spark):
+    n, resolution = 40, 0.02  # a ring, whose clusters grow by a small factor in each level
+    ring = [("S", f"c{i:03d}", f"c{(i + step) % n:03d}", 1.0) for i in range(n) for step in (1, n - 1)]
+    edges = spark.createDataFrame(ring, "sample_id string, src string, dst string, weight double")
+    got = {r["node"]: r["cluster_id"] for r in modularity_clusters(edges, resolutions=(resolution,)).collect()}
+    total, between = Counter(), Counter()
+    for _, a, b, w in ring:
+        total[got[a]] += w
+        between[got[a], got[b]] += w
+    for (a, b), w in between.items():
+        assert a == b or w <= resolution * total[a] * total[b] / (2 * n) + 1e-6
