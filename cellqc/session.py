@@ -154,6 +154,18 @@ class WorkTables:
             path.getFileSystem(conf).delete(path, True)
 
 
+@contextmanager
+def arrow_batches(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Inside, jobs send at most ``rows`` rows at a time to Python workers: for long texts and their large results."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def iterative_planning(spark: SparkSession) -> Iterator[None]:
     """Planner settings for loops that feed a checkpointed result into the next round.
