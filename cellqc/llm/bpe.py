@@ -4,7 +4,8 @@ Token ids are those of the tiktoken library for the file's ranks and the given
 split pattern, without special tokens. Long texts are encoded in parts. A part
 ends before a blank or line break that follows a visible character: no match of
 the pattern runs from a visible character into white space, so the parts' tokens
-are the whole text's tokens. Decoding returns raw bytes, since a token may end
+are the whole text's tokens. Very long runs of white space, which the pattern
+cannot match, are encoded as the one piece that it would make of them. Decoding returns raw bytes, since a token may end
 inside a character.
 
 A null text encodes like an empty one, to no tokens; null ids decode to no bytes.
@@ -30,6 +31,7 @@ SPLIT_PATTERN = (
 )
 PART_CHARS = 100_000
 SAFE_CUT = re.compile(r"(?<=\S)(?=[ \n])")
+LONG_SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 
 
 def default_rank_file() -> str:
@@ -61,21 +63,26 @@ def text_parts(text: str, size: int = PART_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
+def encode_text(ranks: bytes, text: str, pattern: str = SPLIT_PATTERN) -> np.ndarray:
+    """The token ids of one text."""
+    bpe, ids, start = encoding(ranks, pattern), [], 0
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() if run.end() == len(text) else run.end() - 1  # the last blank belongs to the word after it
+        ids += [bpe.encode_ordinary(part) for part in text_parts(text[start : run.start()])]
+        ids.append(encoding(ranks, r"\s+").encode_ordinary(text[run.start() : stop]))
+        start = stop
+    ids += [bpe.encode_ordinary(part) for part in text_parts(text[start:])]
+    return np.concatenate([np.array(part, np.int32) for part in ids])
+
+
 def encode(text: Column, rank_file: str | None = None, pattern: str = SPLIT_PATTERN) -> Column:
     """Token ids of each text as ``array<int>``."""
     ranks = _shared(read_ranks(rank_file or default_rank_file()))
 
     @pandas_udf("array<int>")
     def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = encoding(ranks.value, pattern)
         for texts in batches:
-            yield pd.Series(
-                [
-                    np.concatenate([np.array(bpe.encode_ordinary(part), np.int32) for part in text_parts(text or "")])
-                    for text in texts
-                ],
-                dtype=object,
-            )
+            yield pd.Series([encode_text(ranks.value, text or "", pattern) for text in texts], dtype=object)
 
     return encode_texts.asNondeterministic()(text)
 

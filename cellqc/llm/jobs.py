@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellqc.llm import bpe, html_text, line_dedup, near_dups, packing, sharding, topk, toxicity
-from cellqc.session import ship_package
+from cellqc.llm import bpe, html_text, line_dedup, merkle, near_dups, packing, passages, sharding, token_alignment, topk, toxicity
+from cellqc.session import WorkTables, arrow_batches, ship_package
 
 SHARDS = 24
 
@@ -101,3 +101,53 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     vectors = spark.read.parquet(f"{sf_dir}/embeddings.parquet")
     best = topk.top_k(vectors, F.col("vec_id") % 50 == 0, 5, "vec_id", "embedding")
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def distinct_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the passages of 50 bytes or more that an earlier document has too."""
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    cleaned = passages.drop_repeated_passages(docs, "doc_id", "text")
+    removed = F.aggregate(F.arrays_zip("starts", "ends"), F.lit(0).cast("long"), lambda n, s: n + s["ends"] - s["starts"])
+    return cleaned.select(
+        F.col("id").alias("doc_id"),
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def aligned_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its links are in the corpus."""
+    ship_package(spark)
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    found = docs.select("doc_id", token_alignment.align(F.col("text")).alias("t")).select("doc_id", "t.*")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    with arrow_batches(spark, 1000):
+        found = WorkTables(spark, "aligned").write(found.withColumn("groups_sha256", digest).drop("groups"))
+    pairs = found.select(F.col("doc_id").alias("id"), F.inline(F.arrays_zip("a", "b", "links")))
+    scores = token_alignment.link_scores(pairs).withColumnRenamed("id", "doc_id")
+    sums = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_links", "n_best", "count_sum")]
+    return found.join(scores, "doc_id", "left").select("doc_id", "n_a", "n_b", "n_groups", *sums, "groups_sha256")
+
+
+def manifest_proofs(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's proof under the dataset's root, checked against rows of which some were tampered with."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+
+    def digest(n_chars: Column) -> Column:
+        return merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    leaf = digest(F.col("n_chars"))
+    received = F.when(tampered, digest(F.col("n_chars") + 1))
+    manifest = merkle.build_manifest(docs, "doc_id", F.col("lang"), leaf, keep={"received": received})
+    root = F.lit(manifest.root)
+    folded = merkle.fold(F.coalesce("kept.received", "leaf"), F.col("proof"))
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    return (
+        merkle.prove(manifest)
+        .select(F.col("id").alias("doc_id"), "leaf", "subroot", root.alias("root"), F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"))
+        .withColumn("verified", F.col("folded_root") == F.col("root"))
+    )
