@@ -15,7 +15,9 @@ to each other there, with a common prefix of ``LENGTH`` bytes or more.
 
 Before anything is shuffled, a batch of documents settles what it can: a
 fragment that several of its documents have is sent once, for the smallest id,
-and goes from the others. So a passage with a million copies is no hot spot.
+and goes from the others. So a passage with a million copies is no hot spot. A
+gram that stands in very many different contexts is none either: its strings are
+dealt one by one, by their own hash.
 
 Null texts are empty. Bytes are those of UTF-8, and what is left of a text may
 begin or end inside a character. Equal texts lose all but their first copy if
@@ -24,7 +26,9 @@ they have at least ``LENGTH`` bytes. Ids are unique and not null.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -32,18 +36,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.functions import pandas_udf
 
-from cellqc.session import WorkTables
+from cellqc.session import WorkTables, arrow_batches
 
 LENGTH = 50
 GRAM = 12
 RUN = 64  # strings in one fragment
 SLICE = 1 << 20  # bytes hashed at a time
-KEYS_PER_BLOCK = 2_000_000
-FRAGMENTS_PER_BLOCK = 100_000
+KEYS_PER_BLOCK = 500_000
+FRAGMENTS_PER_BLOCK = 60_000
+CROWDED = 1_000_000  # runs with one key that may meet in a block
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
-KEYS = "block int, keys array<long>, ids array<long>, starts array<int>, counts array<int>"
-MARKS = "id long, starts array<int>, counts array<int>"
-FRAGMENTS = "key long, id long, start int, count int, fragment binary"
+RUNS = "block int, keys array<long>, ids array<long>, starts array<int>, counts array<int>"
+FRAGMENTS = "block int, ids array<long>, starts array<int>, counts array<int>, text binary"
+MARKS = "id long, starts array<int>, counts array<int>, crowded array<long>"
 
 
 def string_keys(text: np.ndarray) -> np.ndarray:
@@ -106,8 +111,25 @@ def _by_id(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFr
     return pd.DataFrame({name: values[: len(firsts)] for name, values in columns.items()}, dtype=object)
 
 
+def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
+    return (keys.view(np.uint64) >> np.uint64(33)).astype(np.int64) * blocks >> 31
+
+
+def _dealt(block: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row for each block, with its values of each column as an array."""
+    order = np.argsort(block, kind="stable")
+    cuts = np.flatnonzero(np.diff(block[order])) + 1
+    parts = {name: np.split(values[order], cuts) for name, values in columns.items()}
+    return pd.DataFrame({"block": block[order][np.r_[0, cuts]], **parts})
+
+
 def _ask(blocks: int):
-    """Keys of each batch, dealt into blocks; runs whose key several documents of the batch have go out as block -1."""
+    """Runs of each batch, dealt into blocks by key.
+
+    Of a key that several documents of the batch have, one run is sent by key,
+    with minus their number as its start. The runs themselves need no answer:
+    they go to any block, with a negative count.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -118,54 +140,95 @@ def _ask(blocks: int):
             order = np.lexsort((ids, key))
             ids, start, count, key = ids[order], start[order], count[order], key[order]
             first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-            last = np.r_[first[1:], len(key)] - 1
-            shared = np.repeat(ids[first] != ids[last], last - first + 1)
-            known = _by_id(ids[shared], start[shared], count[shared])
-            ones = {"block": [-1] * len(known), "keys": None, "ids": [[i] for i in known["id"]]}
-            yield pd.DataFrame(ones | {c: known[c].tolist() for c in ("starts", "counts")}, dtype=object)
-            asked = ~shared
-            asked[first] = True
-            start = np.where(shared, -1, start)  # says that the key is shared, and needs no answer
-            ids, start, count, key = ids[asked], start[asked], count[asked], key[asked]
-            block = (key.view(np.uint64) >> np.uint64(33)).astype(np.int64) * blocks >> 31
-            order = np.argsort(block, kind="stable")
-            cuts = np.flatnonzero(np.diff(block[order])) + 1
-            parts = [np.split(c[order], cuts) for c in (block, key, ids, start.astype(np.int32), count.astype(np.int32))]
-            yield pd.DataFrame(dict(zip(["block", "keys", "ids", "starts", "counts"], [[b[0] for b in parts[0]], *parts[1:]], strict=True)))
+            sizes = np.diff(first, append=len(key))
+            met = ids[first] != ids[first + sizes - 1]
+            known = np.repeat(met, sizes)
+            sent = first[met]
+            block = np.where(known, ids % blocks, _block(key, blocks))
+            yield _dealt(
+                np.r_[block, _block(key[sent], blocks)].astype(np.int32),
+                keys=np.r_[np.where(known, 0, key), key[sent]],
+                ids=np.r_[ids, ids[sent]],
+                starts=np.r_[start, -sizes[met]].astype(np.int32),
+                counts=np.r_[np.where(known, -count, count), count[sent]].astype(np.int32),
+            )
 
     return run
 
 
-def _answer(asked: pd.DataFrame) -> pd.DataFrame:
-    """The runs of one block whose key several documents have."""
-    key, ids, start, count = (np.concatenate(asked[c].tolist()) for c in ("keys", "ids", "starts", "counts"))
-    order = np.lexsort((ids, key))
-    key, ids, start, count = key[order], ids[order], start[order], count[order]
-    first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-    sizes = np.diff(first, append=len(key))
-    shared = (ids[first] != ids[first + sizes - 1]) | (np.minimum.reduceat(start, first) < 0)
-    wanted = np.repeat(shared, sizes) & (start >= 0)
-    return _by_id(ids[wanted], start[wanted], count[wanted])
+def _answer(crowded: int):
+    """The runs of one block whose key several documents have, and the keys with more than ``crowded`` runs."""
+
+    def run(asked: pd.DataFrame) -> pd.DataFrame:
+        key, ids, start, count = (np.concatenate(asked[c].tolist()) for c in ("keys", "ids", "starts", "counts"))
+        known, open_ones = count < 0, np.flatnonzero(count >= 0)
+        order = open_ones[np.lexsort((ids[open_ones], key[open_ones]))]
+        wanted, many = np.zeros(0, np.int64), []
+        if len(order):
+            k, i, s = key[order], ids[order], start[order].astype(np.int64)
+            first = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
+            sizes = np.diff(first, append=len(k))
+            shared = (i[first] != i[first + sizes - 1]) | (np.minimum.reduceat(s, first) < 0)
+            wanted = order[np.repeat(shared, sizes) & (s >= 0)]
+            many = k[first][np.add.reduceat(np.where(s < 0, -s, 1), first) > crowded].tolist()
+        found = _by_id(*(np.r_[c[known], c[wanted]] for c in (ids, start, np.abs(count))))
+        rows = [(*row, None) for row in found.itertuples(index=False)] + [(None, None, None, many)] * bool(many)
+        return pd.DataFrame(rows, columns=["id", "starts", "counts", "crowded"], dtype=object)
+
+    return run
 
 
-def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The fragments of marked runs. One that a smaller id in the batch has too comes without text: it is removed."""
-    for batch in batches:
-        seen: dict[bytes, int] = {}
-        rows = []
-        for row in batch.sort_values("id").itertuples(index=False):
-            text = row.text.encode()
-            for start, count in zip(np.concatenate(row.starts).tolist(), np.concatenate(row.counts).tolist(), strict=True):
-                fragment = text[start : start + count + LENGTH - 1]
-                new = seen.setdefault(fragment, row.id) == row.id
-                rows.append((row.id, start, count, fragment if new else None))
-        found = pd.DataFrame(rows, columns=["id", "start", "count", "fragment"])
-        firsts = [f[:LENGTH] for f in found["fragment"] if f is not None]
-        keys = np.zeros(len(found), np.int64)
-        if firsts:
-            flat = np.frombuffer(b"".join(firsts), np.uint8)
-            keys[found["fragment"].notna()] = string_keys(flat)[::LENGTH]
-        yield found.assign(key=keys)[["key", "id", "start", "count", "fragment"]]
+def _by_id(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
+    """One row for each id, with its starts and counts as arrays."""
+    order = np.argsort(ids, kind="stable")
+    ids, starts, counts = ids[order], starts[order].astype(np.int32), counts[order].astype(np.int32)
+    cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
+    firsts = np.r_[0, cuts] if len(ids) else cuts
+    columns = {"id": ids[firsts].tolist(), "starts": np.split(starts, cuts), "counts": np.split(counts, cuts)}
+    return pd.DataFrame({name: values[: len(firsts)] for name, values in columns.items()}, dtype=object)
+
+
+def _cut(blocks: int, crowded: np.ndarray):
+    """The fragments of marked runs, dealt into blocks by key.
+
+    A fragment that a smaller id in the batch has too is removed: it goes to any
+    block, without text and with a negative count.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            seen: dict[bytes, int] = {}
+            ids, starts, counts, fragments = [], [], [], []
+            for row in batch.sort_values("id").itertuples(index=False):
+                text = zlib.decompress(row.text)
+                start, count = np.concatenate(row.starts), np.concatenate(row.counts)
+                if len(crowded):
+                    firsts = np.frombuffer(b"".join([text[s : s + LENGTH] for s in start.tolist()]), np.uint8)
+                    alone = np.isin(string_keys(firsts)[::LENGTH], crowded)
+                    parts = np.where(alone, count, 1)
+                    nth = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
+                    start, count = np.repeat(start, parts) + nth, np.repeat(np.where(alone, 1, count), parts)
+                for s, c in zip(start.tolist(), count.tolist(), strict=True):
+                    fragment = text[s : s + c + LENGTH - 1]
+                    new = seen.setdefault(fragment, row.id) == row.id
+                    ids.append(row.id)
+                    starts.append(s)
+                    counts.append(c if new else -c)
+                    fragments.append(fragment if new else b"")
+            if not ids:
+                continue
+            count, texts = np.array(counts, np.int32), np.array(fragments, object)
+            block = np.array(ids) % blocks
+            new = np.flatnonzero(count > 0)
+            keys = string_keys(np.frombuffer(b"".join([f[:LENGTH] for f in texts[new]]), np.uint8))[::LENGTH]
+            for i in np.flatnonzero(np.isin(keys, crowded)):
+                keys[i] = int.from_bytes(blake2b(texts[new[i]], digest_size=8).digest(), "little", signed=True)
+            block[new] = _block(keys, blocks)
+            found = _dealt(block.astype(np.int32), ids=np.array(ids), starts=np.array(starts, np.int32), counts=count, text=texts)
+            found["text"] = [b"".join([f + b"\xff" for f in part if f]) for part in found["text"]]  # 255 is in no UTF-8 text
+            yield found
+
+    return run
 
 
 def suffix_order(text: np.ndarray, first: np.ndarray, last: np.ndarray, depth: int) -> np.ndarray:
@@ -223,22 +286,30 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, depth: int, step: int =
     return np.concatenate(found)
 
 
-def _match(fragments: pd.DataFrame) -> pd.DataFrame:
+def _match(cut: pd.DataFrame) -> pd.DataFrame:
     """The strings of one block that a smaller id has too, as runs."""
-    text = np.frombuffer(b"\xff".join([*fragments["fragment"], b""]), np.uint8) + np.uint8(1)  # 255 is in no UTF-8 text
-    counts = fragments["count"].to_numpy(np.int64)
+    ids, starts, counts = (np.concatenate(cut[c].tolist()).astype(np.int64) for c in ("ids", "starts", "counts"))
+    gone, new = counts < 0, counts > 0
+    removed = [(ids[gone], starts[gone], -counts[gone])]
+    if new.any():
+        text = np.frombuffer(b"".join(cut["text"]), np.uint8) + np.uint8(1)  # what separates fragments becomes 0
+        removed.append(_repeats(text, ids[new], starts[new], counts[new]))
+    return _by_id(*(np.concatenate(c) for c in zip(*removed, strict=True)))
+
+
+def _repeats(text: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``id, start, count`` of the strings in the fragments of ``text`` that a smaller id has too."""
     first = np.cumsum(counts + LENGTH) - (counts + LENGTH)
     order = suffix_order(text, first, first + counts - 1, LENGTH)
     owner = np.repeat(np.arange(len(counts)), counts + LENGTH)
     order = order[order - first[owner[order]] < counts[owner[order]]]
     new = np.flatnonzero(common_prefixes(text, order, LENGTH) < LENGTH)
-    ids = fragments["id"].to_numpy()[owner[order]]
-    smallest = np.repeat(np.minimum.reduceat(ids, new), np.diff(new, append=len(order)))
-    gone = np.sort(order[ids > smallest])
+    found = ids[owner[order]]
+    smallest = np.repeat(np.minimum.reduceat(found, new), np.diff(new, append=len(order)))
+    gone = np.sort(order[found > smallest])
     begins = np.flatnonzero(np.r_[True, np.diff(gone) != 1]) if len(gone) else gone
     at = gone[begins]
-    starts = fragments["start"].to_numpy()[owner[at]] + at - first[owner[at]]
-    return _by_id(fragments["id"].to_numpy()[owner[at]], starts, np.diff(begins, append=len(gone)))
+    return ids[owner[at]], starts[owner[at]] + at - first[owner[at]], np.diff(begins, append=len(gone))
 
 
 def _merged(starts: list[np.ndarray] | None, counts: list[np.ndarray] | None) -> np.ndarray:
@@ -256,34 +327,39 @@ def _without(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Itera
     for texts, starts, counts in batches:
         rows = []
         for text, s, c in zip(texts, starts, counts, strict=True):
-            data, spans = (text or "").encode(), _merged(s, c)
+            data, spans = zlib.decompress(text), _merged(s, c)
             stops = zip([0, *spans[:, 1].tolist()], [*spans[:, 0].tolist(), len(data)], strict=True)
-            rows.append((b"".join([data[i:j] for i, j in stops]), spans[:, 0], spans[:, 1]))
-        yield pd.DataFrame(rows, columns=["kept", "starts", "ends"])
+            rows.append((len(data), b"".join([data[i:j] for i, j in stops]), spans[:, 0], spans[:, 1]))
+        yield pd.DataFrame(rows, columns=["n_bytes", "kept", "starts", "ends"])
 
 
-def repeated_strings(docs: DataFrame) -> DataFrame:
-    """``id, starts, counts``: runs of starts of strings that a smaller id has too. ``docs`` has ``id`` and ``text``."""
+def _packed(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda text: zlib.compress((text or "").encode(), 1), na_action=None)
+
+
+def repeated_strings(docs: DataFrame, packed: DataFrame) -> DataFrame:
+    """``id, starts, counts``: runs of starts of strings that a smaller id has too.
+
+    ``docs`` has ``id`` and ``text``, ``packed`` the same texts compressed.
+    """
     tables = WorkTables(docs.sparkSession, "passages")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = 1 + size // (KEYS_PER_BLOCK * (LENGTH - GRAM) // 2)
-    asked = tables.write(docs.mapInPandas(_ask(blocks), KEYS))
-    known = asked.where("block = -1").select(F.col("ids")[0].alias("id"), "starts", "counts")
-    marked = known.unionAll(asked.where("block >= 0").groupBy("block").applyInPandas(_answer, MARKS))
-    marked = marked.groupBy("id").agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
-    cut = tables.write(docs.join(marked, "id").mapInPandas(_cut, FRAGMENTS))
-    open_ones = cut.where("fragment is not null")
-    blocks = 1 + open_ones.count() // FRAGMENTS_PER_BLOCK
-    dealt = open_ones.groupBy(F.pmod(F.xxhash64("key"), F.lit(blocks)))
-    settled = cut.where("fragment is null").groupBy("id").agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
-    return tables.write(settled.unionAll(dealt.applyInPandas(_match, MARKS)))
+    runs = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (LENGTH - GRAM)
+    asked = docs.mapInPandas(_ask(1 + runs // KEYS_PER_BLOCK), RUNS)
+    marks = tables.write(asked.groupBy("block").applyInPandas(_answer(CROWDED), MARKS))
+    crowded = marks.where("crowded is not null").select(F.explode("crowded"))  # at most one in CROWDED runs
+    crowded = np.array([key for (key,) in crowded.collect()], np.int64)
+    marks = marks.where("id is not null").groupBy("id")
+    marks = marks.agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
+    cut = packed.join(marks, "id").mapInPandas(_cut(1 + runs // 3 // FRAGMENTS_PER_BLOCK, crowded), FRAGMENTS)
+    return tables.write(cut.groupBy("block").applyInPandas(_match, "id long, starts array<int>, counts array<int>"))
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """``id, n_bytes, kept`` and the removed spans' ``starts`` and ``ends`` for every row; other columns are left out."""
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    runs = repeated_strings(docs).groupBy("id").agg(F.collect_list("starts").alias("s"), F.collect_list("counts").alias("c"))
-    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    without = pandas_udf(_without, "kept binary, starts array<int>, ends array<int>")
-    cleaned = docs.join(runs, "id", "left").select("id", size.alias("n_bytes"), without("text", "s", "c").alias("r"))
-    return cleaned.select("id", "n_bytes", "r.*")
+    packed = docs.select("id", pandas_udf(_packed, "binary")("text").alias("text"))  # texts are shuffled twice
+    with arrow_batches(df.sparkSession, 4000):
+        runs = repeated_strings(docs, packed)
+    runs = runs.groupBy("id").agg(F.collect_list("starts").alias("s"), F.collect_list("counts").alias("c"))
+    without = pandas_udf(_without, "n_bytes long, kept binary, starts array<int>, ends array<int>")
+    return packed.join(runs, "id", "left").select("id", without("text", "s", "c").alias("r")).select("id", "r.*")

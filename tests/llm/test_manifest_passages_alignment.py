@@ -93,7 +93,9 @@ def without_repeats(docs: list[tuple[int, str | None]], length: int) -> dict[int
     return kept
 
 
-def test_repeated_passages_go_as_in_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("crowded", [1_000_000, 3])
+def test_repeated_passages_go_as_in_brute_force(spark, monkeypatch, crowded):
+    monkeypatch.setattr(passages, "CROWDED", crowded)
     monkeypatch.setattr(passages, "KEYS_PER_BLOCK", 500)
     monkeypatch.setattr(passages, "FRAGMENTS_PER_BLOCK", 300)
     rng = random.Random(5)
@@ -103,8 +105,8 @@ def test_repeated_passages_go_as_in_brute_force(spark, monkeypatch):
     docs += [(300, docs[7][1]), (301, docs[7][1]), (302, "ab" * 6000), (303, "b" + "ab" * 40)]
     rng.shuffle(docs)
     df = spark.createDataFrame([(i, t, 1) for i, t in docs], "starts long, text string, ids int")  # names used inside too
-    with arrow_batches(spark, 40):
-        got = passages.drop_repeated_passages(df.repartition(3), "starts", "text").collect()
+    monkeypatch.setattr(passages, "arrow_batches", lambda session, _: arrow_batches(session, 40))
+    got = passages.drop_repeated_passages(df.repartition(3), "starts", "text").collect()
     expected = without_repeats(docs, 50)
     assert {r.id: bytes(r.kept) for r in got} == expected
     sizes = {i: len((t or "").encode()) for i, t in docs}
