@@ -112,7 +112,10 @@ def _by_id(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFr
 
 
 def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
-    return (keys.view(np.uint64) >> np.uint64(33)).astype(np.int64) * blocks >> 31
+    """Keys are smallest hashes, so they are small: another hash spreads them evenly."""
+    spread = keys.view(np.uint64) * np.uint64(MIXERS[0])
+    spread = (spread ^ (spread >> np.uint64(32))) * np.uint64(MIXERS[1])
+    return (spread >> np.uint64(33)).astype(np.int64) * blocks >> 31
 
 
 def _dealt(block: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:

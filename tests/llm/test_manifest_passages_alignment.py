@@ -129,6 +129,14 @@ def test_long_texts_have_the_same_keys_in_slices(monkeypatch):
     assert keys() == whole
 
 
+def test_keys_are_dealt_evenly():
+    rng = random.Random(9)
+    texts = ["".join(rng.choices("abcdefgh ", k=4000)).encode() for _ in range(40)]
+    sizes = Counter(passages._block(passages.keyed_runs(texts)[3], 16).tolist())
+    assert set(sizes) == set(range(16))
+    assert max(sizes.values()) < 1.5 * min(sizes.values())
+
+
 def test_no_passages_in_an_empty_table_or_in_short_texts(spark):
     df = spark.createDataFrame([(1, "short"), (2, "short"), (3, None)], DOCS)
     assert {r.id: bytes(r.kept) for r in passages.drop_repeated_passages(df, "doc_id", "text").collect()} == {1: b"short", 2: b"short", 3: b""}
