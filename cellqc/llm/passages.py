@@ -42,8 +42,8 @@ LENGTH = 50
 GRAM = 12
 RUN = 64  # strings in one fragment
 SLICE = 1 << 20  # bytes hashed at a time
-KEYS_PER_BLOCK = 500_000
-FRAGMENTS_PER_BLOCK = 60_000
+KEYS_PER_BLOCK = 2_000_000
+FRAGMENTS_PER_BLOCK = 150_000
 CROWDED = 1_000_000  # runs with one key that may meet in a block
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
 RUNS = "block int, keys array<long>, ids array<long>, starts array<int>, counts array<int>"
@@ -228,7 +228,10 @@ def _cut(blocks: int, crowded: np.ndarray):
                 keys[i] = int.from_bytes(blake2b(texts[new[i]], digest_size=8).digest(), "little", signed=True)
             block[new] = _block(keys, blocks)
             found = _dealt(block.astype(np.int32), ids=np.array(ids), starts=np.array(starts, np.int32), counts=count, text=texts)
-            found["text"] = [b"".join([f + b"\xff" for f in part if f]) for part in found["text"]]  # 255 is in no UTF-8 text
+            found["text"] = [
+                zlib.compress(b"".join([f + b"\xff" for f in part if f]), 1)  # 255 is in no UTF-8 text
+                for part in found["text"]
+            ]
             yield found
 
     return run
@@ -295,7 +298,7 @@ def _match(cut: pd.DataFrame) -> pd.DataFrame:
     gone, new = counts < 0, counts > 0
     removed = [(ids[gone], starts[gone], -counts[gone])]
     if new.any():
-        text = np.frombuffer(b"".join(cut["text"]), np.uint8) + np.uint8(1)  # what separates fragments becomes 0
+        text = np.frombuffer(b"".join(map(zlib.decompress, cut["text"])), np.uint8) + np.uint8(1)  # what separates fragments becomes 0
         removed.append(_repeats(text, ids[new], starts[new], counts[new]))
     return _by_id(*(np.concatenate(c) for c in zip(*removed, strict=True)))
 
