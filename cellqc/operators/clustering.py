@@ -17,20 +17,26 @@ Communities are finally split into connected pieces by
 propagating the smallest member id along intra-community edges, so the
 cluster id is the smallest member of each connected piece.
 
-Group, resolution and node are key columns; every round is a handful of joins
-and aggregates over the edge table for all groups and resolutions together,
-and lineage is cut each round with a checkpoint in the shared folder.
+A graph of at most ``TASK_EDGES`` edges is settled within one task by the same
+rules, all graphs and resolutions in parallel. For larger ones, group,
+resolution and node are key columns; every round is a handful of joins and
+aggregates over their edges for all groups and resolutions together, and lineage
+is cut each round with a table in the shared folder.
 """
 
 from __future__ import annotations
 
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
-from cellqc.session import cut_lineage, iterative_planning
+from cellqc.operators.louvain import cluster_group
+from cellqc.session import cut_lineage, iterative_planning, ship_package
 
+TASK_EDGES = 2_000_000  # with its sums, such a graph takes some hundred MB
 LEAST_RISE = 1e-9  # in modularity; sums of the same terms in another order differ by less
 QC_RESOLUTIONS = tuple(round(0.1 * i, 1) for i in range(1, 11))
 
@@ -39,14 +45,7 @@ def _with_resolutions(df: DataFrame, resolutions: tuple[float, ...]) -> DataFram
     return df.withColumn("resolution", F.explode(F.array(*[F.lit(float(r)) for r in resolutions])))
 
 
-def modularity_clusters(*args, **kwargs) -> DataFrame:
-    """Cluster every group's graph at every resolution (see :func:`_modularity_clusters`)."""
-    edges = args[0] if args else kwargs["edges"]
-    with iterative_planning(edges.sparkSession):
-        return _modularity_clusters(*args, **kwargs)
-
-
-def _modularity_clusters(
+def modularity_clusters(
     edges: DataFrame,
     resolutions: tuple[float, ...] = (0.2,),
     by: tuple[str, ...] = ("sample_id",),
@@ -56,15 +55,44 @@ def _modularity_clusters(
     ``edges`` holds both directions ``(by..., src, dst, weight)``. Returns
     ``(by..., resolution, node, cluster_id)`` with ``cluster_id`` the smallest
     node id of the node's cluster.
+    """
+    by = list(by)
+    base = cut_lineage(edges.select(*by, "src", "dst", "weight"))
+    sizes = base.groupBy(*by).count()
+    large = cut_lineage(sizes.filter(F.col("count") > TASK_EDGES).select(*by))
+    if large.isEmpty():
+        return _clusters_in_tasks(base, resolutions, by)
+    in_tasks = _clusters_in_tasks(base.join(large, by, "left_anti"), resolutions, by)
+    with iterative_planning(edges.sparkSession):
+        spread = _clusters_in_rounds(cut_lineage(base.join(large, by, "left_semi")), resolutions, by)
+    return in_tasks.unionByName(spread)
+
+
+def _clusters_in_tasks(edges: DataFrame, resolutions: tuple[float, ...], by: list[str]) -> DataFrame:
+    ship_package(edges.sparkSession)
+    keys = [*by, "resolution"]
+    fields = [edges.schema[c] for c in by]
+    schema = StructType(
+        [*fields, StructField("resolution", DoubleType()), StructField("node", edges.schema["src"].dataType)]
+        + [StructField("cluster_id", edges.schema["src"].dataType)]
+    )
+
+    def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+        found = cluster_group(group, key[-1])
+        return found.assign(**dict(zip(keys, key, strict=True)))[[*keys, "node", "cluster_id"]]
+
+    return _with_resolutions(edges, resolutions).groupBy(*keys).applyInPandas(run, schema)
+
+
+def _clusters_in_rounds(base: DataFrame, resolutions: tuple[float, ...], by: list[str]) -> DataFrame:
+    """The same for graphs of any size.
 
     Levels as in Louvain: local moving until stable, then every community
     becomes one node of a contracted graph (weights between communities
     summed, internal weight kept as a self-loop) and local moving repeats on
     it, so communities that no single-node move could merge are merged there.
     """
-    by = list(by)
     keys = [*by, "resolution"]
-    base = cut_lineage(edges.select(*by, "src", "dst", "weight"))
     level_edges = cut_lineage(_with_resolutions(base, resolutions))
     assign = None
     for level in count():

@@ -74,9 +74,10 @@ class QCRun:
     metrics: DataFrame
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> QCRun:
+    def of(cls, spark: SparkSession, folder: str, data: Gathered | None = None) -> QCRun:
+        """A run over ``folder``, on stored gathered data if given."""
         inp = Inputs(spark, folder)
-        g = gathered(inp)
+        g = data or gathered(inp)
         m = metrics_of(inp, g).join(percent_top(g.counts, g.cells, 50), ["sample_id", "barcode"])
         return cls(inp, g, cut_lineage(m))
 

@@ -3,7 +3,8 @@
 Stages and their stored tables (Parquet under one run folder); later stages
 read the stored tables of earlier ones:
 
-1. ``gather``: layered counts, partitioned by sample;
+1. ``gather``: layered counts, partitioned by sample; beside them the sample
+   table and the cell list, which has the cells without counts too;
 2. ``qc``: per-cell automatic QC calls;
 3. ``doublets``: per-cell doublet scores;
 4. ``pool``: pooled per-gene totals on the shared gene axis;
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellqc.operators.features import pooled_feature_stats, shared_features
-from cellqc.operators.gather import COUNT_COLUMNS, gather
+from cellqc.operators.gather import COUNT_COLUMNS, Gathered, cell_table, gather, samples_with_layers
 from cellqc.operators.pooled import pooled_counts
 from cellqc.plans import doublets as doublet_plans
 from cellqc.plans import finalize as finalize_plans
@@ -123,13 +124,21 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
             sheet = sheet.join(stored, "sample_id", "left_anti")
         if not sheet.isEmpty():
             upsert_samples(spark, path, sheet, inp.barcode_lists, inp.matrix_entries)
+            samples = samples_with_layers(inp.sample_sheet, inp.matrix_entries)
+            samples.write.mode("overwrite").parquet(f"{run_dir}/samples")
+            samples = spark.read.parquet(f"{run_dir}/samples")
+            cell_table(samples, inp.barcode_lists).write.mode("overwrite").parquet(f"{run_dir}/cells")
         return read_store(spark, path)
 
+    def stored() -> Gathered:
+        samples, cells = (spark.read.parquet(f"{run_dir}/{name}") for name in ("samples", "cells"))
+        return Gathered(samples=samples, cells=cells, counts=read_store(spark, f"{run_dir}/gather"))
+
     def qc_stage() -> DataFrame:
-        return finalize_plans.qc_calls(QCRun.of(spark, folder), "original")
+        return finalize_plans.qc_calls(QCRun.of(spark, folder, stored()), "original")
 
     def doublet_stage() -> DataFrame:
-        return doublet_plans.doublet_detection(spark, folder)
+        return doublet_plans.score_doublets(stored(), inp.feature_lists)
 
     def pool_stage() -> DataFrame:
         g = read_store(spark, f"{run_dir}/gather")
@@ -147,7 +156,7 @@ def _stage_jobs(spark: SparkSession, folder: str, run_dir: str) -> dict[str, Cal
     def integrate_stage() -> DataFrame:
         scores = spark.read.parquet(f"{run_dir}/doublets")
         kept = spark.read.parquet(f"{run_dir}/finalize")
-        return integration_plans.integrate_batches(spark, folder, scores=scores, kept=kept)
+        return integration_plans.integrate_batches(spark, folder, scores=scores, kept=kept, data=stored())
 
     return {
         "gather": gather_stage,

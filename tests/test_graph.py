@@ -7,6 +7,9 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 
+import pytest
+
+from cellqc.operators import clustering
 from cellqc.operators.clustering import modularity_clusters
 from cellqc.operators.knn import knn, shared_neighbour_graph
 
@@ -53,7 +56,14 @@ def test_knn_finds_nearly_all_neighbours_of_groups_with_many_leaves(spark):
     assert np.mean(hits) > 0.95
 
 
-def test_modularity_separates_planted_groups(spark):
+@pytest.fixture(params=["in a task", "in rounds"])
+def any_size(request, monkeypatch):
+    """Cluster as small graphs are, then as large ones are."""
+    if request.param == "in rounds":
+        monkeypatch.setattr(clustering, "TASK_EDGES", 0)
+
+
+def test_modularity_separates_planted_groups(spark, any_size):
     rng = np.random.default_rng(5)
     centres = np.array([[0.0, 0.0], [20.0, 0.0], [0.0, 20.0]])
     x = np.concatenate([c + rng.normal(size=(40, 2)) for c in centres])
@@ -71,7 +81,7 @@ def test_modularity_separates_planted_groups(spark):
         assert top not in others
 
 
-def test_no_two_clusters_are_left_that_modularity_would_merge(spark):
+def test_no_two_clusters_are_left_that_modularity_would_merge(spark, any_size):
     n, resolution = 40, 0.02  # a ring, whose clusters grow by a small factor in each level
     ring = [("S", f"c{i:03d}", f"c{(i + step) % n:03d}", 1.0) for i in range(n) for step in (1, n - 1)]
     edges = spark.createDataFrame(ring, "sample_id string, src string, dst string, weight double")
