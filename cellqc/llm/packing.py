@@ -31,6 +31,7 @@ CAPACITY = 4096
 NEARLY_FULL = 4  # free tokens up to which a sequence leaves the tree early
 ITEMS_PER_GROUP = 20_000
 KNOWN_WORDS = 1_000_000  # words a worker remembers before it starts anew
+WORDS_TOGETHER = 2000
 PUNCTUATED = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
@@ -42,7 +43,8 @@ class WordTokenizer:
     """Token ids as little-endian bytes, for tokenizers whose tokens never span white space.
 
     A text's ids are then those of its blank-separated words in turn, and each
-    distinct word needs to be encoded only once.
+    distinct word needs to be encoded only once. Words of letters are encoded
+    many at a time, as one text, which is cut after the tokens that end a word.
     """
 
     def __init__(self, spec: str) -> None:
@@ -51,6 +53,8 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        size = self._tokenizer.get_vocab_size()
+        self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         known = self._known
@@ -61,16 +65,35 @@ class WordTokenizer:
                 known.clear()
                 new = {w: self._parts(w) for w in words}
             parts = [p for p in dict.fromkeys(p for both in new.values() for p in both) if p not in known]
-            found = self._tokenizer.encode_batch_fast(parts, add_special_tokens=False)
-            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(parts, found, strict=True))
+            known.update(self._encoded(parts))
             known.update((w, b"".join([known[p] for p in both])) for w, both in new.items())
             yield b"".join([known[w] for w in words])
 
+    def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
+        plain = [p for p in parts if p.lower().isalpha()]
+        single = [p for p in parts if not p.lower().isalpha()]
+        for at in range(0, len(plain), WORDS_TOGETHER):
+            words = plain[at : at + WORDS_TOGETHER]
+            [found] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+            ids = np.array(found.ids, "<u4")
+            stops = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+            if len(stops) != len(words):
+                single += words
+                continue
+            data = ids.tobytes()
+            yield from ((w, data[i:j]) for w, i, j in zip(words, [0, *stops], stops))
+        found = self._tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        yield from ((p, array("I", e.ids).tobytes()) for p, e in zip(single, found, strict=True))
+
     @staticmethod
     def _parts(word: str) -> tuple[str, ...]:
-        """A word and the punctuation after it: tokens do not span those either."""
+        """A word and the punctuation after it: tokens do not span those either.
+
+        A word whose lower case has marks besides letters and digits stays whole:
+        a mark at its end belongs to the punctuation.
+        """
         match = PUNCTUATED.fullmatch(word)
-        return match.groups() if match else (word,)
+        return match.groups() if match and match[1].lower().isalnum() else (word,)
 
 
 _tokenizers: dict[int, WordTokenizer] = {}

@@ -260,3 +260,18 @@ def test_token_rollup_follows_changes_and_repeats(spark):
     assert not rollup.apply("two", changes(first.where("tokens = 5"), second))
     assert rollup.apply("three", changes(first.where("source is null"), None))
     assert sorted(tuple(r) for r in rollup.totals().collect()) == [("a", "en", "v1", 1, 7), ("a", "en", "v2", 1, 6)]
+
+
+def test_word_tokenizer_equals_the_library_on_random_texts():
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(packing.default_tokenizer())
+    library.encode_special_tokens = True
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    rng = random.Random(12)
+    letters = "abcdeXYZ" + "éßİıǅﬁ漢가ª" + "0123²½" + ".,!'-_<>|" + "\u0307\u0301" + "     \n"
+    texts = ["".join(rng.choices(letters, k=rng.randint(1, 120))) for _ in range(3000)]
+    texts += ["İ. İ, Xİ!", "it's don't we'll", "<|endoftext|> a<|startoftext|>b", "the cat's 12 3a a3"]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
