@@ -59,18 +59,20 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``at`` of every line that repeats an earlier one; ``docs`` has ``id`` and ``text``."""
     tables = WorkTables(docs.sparkSession, "lines")
-    places = tables.write(lines_of(docs).select("at", "digest"))
+    keyed = tables.write(lines_of(docs).select("at", "digest", segment_keys(F.col("line")).alias("keys")))
+    places = keyed.select("at", "digest")
     firsts = places.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("copies"))
 
     # Keys that more than one distinct line has, at least one of them as an index entry.
-    keyed = lines_of(docs).select(F.col("digest.h1").alias("h1"), "line", F.explode(segment_keys(F.col("line"))).alias("k"))
-    shared = keyed.groupBy("k.key").agg(F.min("h1").alias("low"), F.max("h1").alias("high"), F.max("k.indexed").alias("any"))
+    entries = keyed.select("digest", F.inline("keys"))
+    h1 = F.col("digest.h1")
+    shared = entries.groupBy("key").agg(F.min(h1).alias("low"), F.max(h1).alias("high"), F.max("indexed").alias("any"))
     shared = tables.write(shared.where("low != high and any").select("key"))
-    met = lines_of(docs).select("digest", "line", F.explode(segment_keys(F.col("line"))).alias("k"))
-    met = met.select("digest", "line", "k.*").join(small_side(shared), "key", "left_semi")
-    met = tables.write(met.groupBy("key", "indexed", "digest").agg(F.first("line").alias("line")))
+    met = tables.write(entries.join(small_side(shared), "key", "left_semi").distinct())
     involved = tables.write(met.select("digest").distinct())
-    starts = tables.write(firsts.join(small_side(involved), "digest", "left_semi").select("digest", "first"))
+    # Only lines that meet another one are read again, for their text.
+    starts = lines_of(docs).join(small_side(involved), "digest", "left_semi").groupBy("digest")
+    starts = tables.write(starts.agg(F.min("at").alias("first"), F.first("line").alias("line")))
     met = tables.write(met.join(small_side(starts), "digest"))
     later, earlier = met.alias("later"), met.alias("earlier")
     similar = (
