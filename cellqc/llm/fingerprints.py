@@ -20,7 +20,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellqc.session import WorkTables
+from cellqc.session import WorkTables, small_side
 
 PIECE = r"(?:\S{1,64}[ \t]*){1,12}"
 TABLES = 3
@@ -165,23 +165,21 @@ def compare_versions(
     )
     digests = tables.write(cut)
     partitions = 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pairs = digests.drop("kept").repartition(partitions, "id").select(
-        "id",
-        F.explode(
-            F.array(*[
-                F.struct(F.lit(i).alias("pair"), F.col("d0").alias("left"), F.col(f"d{i}").alias("right"))
-                for i in range(1, len(versions))
-            ])
-        ).alias("p"),
-    ).select("id", "p.*")
-    solved, open_pairs, attempt = [], pairs, 0
+    both = F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col("d0").alias("left"), F.col(f"d{i}").alias("right"))
+        for i in range(1, len(versions))
+    ])
+    solved, attempt = [], 0
+    open_pairs = digests.drop("kept").repartition(partitions, "id").select("id", F.inline(both))
     while True:
         result = tables.write(differing_digests(open_pairs, attempt, keep_digests=False))
         solved.append(result.where("cells_left = 0").select("id", "pair", "left_only"))
         failed = result.where("cells_left > 0").select("id", "pair")
         if failed.isEmpty():
             break
-        open_pairs, attempt = pairs.join(failed, ["id", "pair"], "left_semi").repartition("id"), attempt + 1
+        again = digests.join(small_side(failed.select("id").distinct()), "id", "left_semi").repartition("id")
+        open_pairs = again.select("id", F.inline(both)).join(small_side(failed), ["id", "pair"], "left_semi")
+        attempt += 1
     wide = (
         reduce(DataFrame.unionAll, solved)
         .groupBy("id")
