@@ -42,8 +42,8 @@ LENGTH = 50
 GRAM = 12
 RUN = 64  # strings in one fragment
 SLICE = 1 << 20  # bytes hashed at a time
-KEYS_PER_BLOCK = 700_000
-FRAGMENTS_PER_BLOCK = 80_000
+KEYS_PER_BLOCK = 400_000
+FRAGMENTS_PER_BLOCK = 50_000
 CROWDED = 1_000_000  # runs with one key that may meet in a block
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
 RUNS = "block int, keys array<long>, ids array<long>, starts array<int>, counts array<int>"
@@ -364,7 +364,7 @@ def drop_repeated_passages(df: DataFrame, id_col: str, text_col: str) -> DataFra
     """``id, n_bytes, kept`` and the removed spans' ``starts`` and ``ends`` for every row; other columns are left out."""
     docs = df.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     packed = docs.select("id", pandas_udf(_packed, "binary")("text").alias("text"))  # texts are shuffled twice
-    with arrow_batches(df.sparkSession, 2500):
+    with arrow_batches(df.sparkSession, 1000):
         runs = repeated_strings(docs, packed)
     runs = runs.groupBy("id").agg(F.collect_list("starts").alias("s"), F.collect_list("counts").alias("c"))
     without = pandas_udf(_without, "n_bytes long, kept binary, starts array<int>, ends array<int>")
