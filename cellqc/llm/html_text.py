@@ -36,12 +36,17 @@ INLINE = set(
 UNSHOWN = {"script", "style", "noscript", "template", "head", "svg", "iframe", "object"}
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 SIDE_ELEMENTS = {"nav", "footer", "aside", "button", "select", "dialog", "menu"}
-SIDE_NAMES = re.compile(
-    r"(?i)\b(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|nav\w*|menu|breadcrumbs?|sidebar|widget"
-    r"|footer|masthead|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal)\b"
+SIDE_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banners?|cookies?|consent|notices?|nav\w*|menus?|breadcrumbs?|sidebars?|widgets?"
+    r"|footer|masthead|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal"
 )
-# Names that tell what a page has, not what the element is: has-sidebar, comments-open.
-STATE_NAMES = re.compile(r"(?i)(?<!\S)((has|no|with|without)[-_]\S+|\S+[-_](open|closed|enabled|disabled|on|off))(?!\S)")
+# Words that may stand beside those without changing what the element is: site-footer, related-posts, comment-list.
+PLAIN_WORDS = set(
+    "site page global main primary secondary top bottom left right inner outer header article articles post posts entry"
+    " entries story stories user reader list lists item items box block area container wrapper wrap section group panel"
+    " bar row column links link buttons button icons icon form signup media js".split()
+)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 ARTICLE_ELEMENTS = {"article", "main"}
 
 FEATURES = ["words", "links", "words_before", "links_before", "words_after", "links_after", "in_article", "in_side"]
@@ -64,6 +69,12 @@ BLOCKS = [
     (75, 0.2, 110, 0.0, 14, 0.0, 1, 0, 1),
     (14, 0.5, 75, 0.1, 8, 0.2, 1, 0, 1),
     (3, 1.0, 40, 0.0, 65, 0.0, 1, 0, 1),
+    # Lists of links within an article.
+    (4, 1.0, 50, 0.0, 3, 1.0, 1, 0, 1),
+    (3, 1.0, 4, 1.0, 6, 1.0, 1, 0, 1),
+    (6, 1.0, 3, 1.0, 2, 1.0, 1, 0, 1),
+    (2, 1.0, 6, 1.0, 45, 0.0, 1, 0, 1),
+    (5, 1.0, 7, 1.0, 0, 0.0, 1, 0, 1),
     (90, 0.0, 8, 0.0, 70, 0.1, 0, 0, 1),
     (60, 0.1, 90, 0.0, 45, 0.0, 0, 0, 1),
     (25, 0.0, 60, 0.0, 75, 0.0, 0, 0, 1),
@@ -92,6 +103,17 @@ BLOCKS = [
 ]
 
 
+def is_side_name(name: str) -> bool:
+    """Whether a class, id or role says as a whole that its element is side text.
+
+    ``site-footer`` and ``relatedPosts`` do; ``has-sidebar``, ``comments-open``
+    and ``share-price`` do not, as their other words change what they mean.
+    """
+    words = re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)
+    side = [bool(SIDE_WORDS.fullmatch(word.lower())) for word in words]
+    return any(side) and all(s or word.lower() in PLAIN_WORDS for s, word in zip(side, words, strict=True))
+
+
 @dataclass(eq=False, slots=True)
 class Element:
     """An open or closed element, and what the page says about it so far."""
@@ -124,11 +146,13 @@ class BlockParser(HTMLParser):
         if tag == "br":
             self._text.append(" ")
         if tag not in VOID:
-            names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-            names = STATE_NAMES.sub("", names)
+            # Page generators make a heading's id from its text, which may be any word.
+            telling = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+            names = [name for k, v in attrs if k in telling for name in (v or "").split()]
             inside = any(e.tag in ARTICLE_ELEMENTS for e in self._open)
             side = tag in SIDE_ELEMENTS or (not inside and tag == "header")
-            named = tag == "form" or (not inside and "header" in names.lower().split()) or bool(SIDE_NAMES.search(names))
+            headed = not inside and any(name.lower() == "header" for name in names)
+            named = tag == "form" or headed or any(map(is_side_name, names))
             element = Element(tag, side, named and tag not in ARTICLE_ELEMENTS | {"html", "body"})
             if tag == "p":
                 self._close("p", within={"div", "article", "section", "li", "td", "blockquote", "aside", "footer", "nav"})

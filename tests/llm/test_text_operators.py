@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -218,6 +219,37 @@ def test_page_text_survives_wrappers_with_side_names(spark):
     assert got == dict.fromkeys(range(len(pages)), f"{title}\n{first}\n{second}")
 
 
+def test_page_text_keeps_article_parts_whose_names_hold_side_words(spark):
+    rng = random.Random(10)
+    long, short, remark = (invented_text(rng, n) for n in (50, 7, 25))
+    parts = [
+        f"<h2 id='related-work'>{short}</h2>",
+        f"<h2 id='comments'>{short}</h2>",
+        f"<p class='share-price'>{short}</p>",
+        f"<section id='social-impact'><h3>{short}</h3><p>{long}</p></section>",
+        f"<ul><li><a href='/a'>{short}</a><li><a href='/b'>{short}</a><li><a href='/c'>{short}</a></ul>",
+        "<ol><li><a href='/a'>One</a></ol>",
+        f"<table class='menu-prices'><tr><td>{short}</td><td>{short}</td></tr></table>",
+    ]
+    side = [
+        f"<div class='site-footer'><p>{remark}</p></div>",
+        f"<div class='relatedPosts'><a href='/'>{short}</a><p>{remark}</p></div>",
+        f"<ul class='social_share'><li><a href='/'>{short}</a></ul>",
+        f"<section id='comments'><p>{remark}</p></section>",
+        f"<div class='box ad-banner-2'><p>{remark}</p></div>",
+    ]
+    pages, want = [], []
+    for part in parts:
+        kept = [text for text in re.sub("<[^>]*>", "\n", part).split("\n") if text]
+        for extra in ["", *side]:
+            pages.append(f"<nav><a href='/'>Home</a></nav><article><h1>{short}</h1><p>{long}</p>{part}<p>{long}</p>{extra}</article>")
+            want.append("\n".join([short, long, *kept, long]))
+    rows = spark.createDataFrame(list(enumerate(pages)), "id long, html string")
+    got = {r.id: r.text for r in html_text.extract_text(rows, "html").collect()}
+    for i, text in enumerate(want):
+        assert got[i] == text, pages[i]
+
+
 def test_top_k_equals_sorting_all_scores(spark):
     rng = np.random.default_rng(4)
     vectors = np.round(rng.normal(size=(300, 6)), 1)
