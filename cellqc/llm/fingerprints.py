@@ -35,49 +35,95 @@ def paragraph_digests(text: Column) -> Column:
     return F.array_distinct(F.transform(pieces, lambda piece: F.xxhash64(F.rtrim(piece))))
 
 
+def _place(digest: Column, table: int, attempt: int, cells: Column) -> Column:
+    """A digest's cell in a table; fingerprints (attempt 0) take it from the digest's own bits."""
+    bits = F.xxhash64(digest, F.lit(table), F.lit(attempt)) if attempt else F.shiftright(digest, 16 * table)
+    return F.pmod(bits, cells).cast("int")
+
+
+def _check(digest: Column) -> Column:
+    return F.xxhash64(F.lit("check"), digest)
+
+
+def _cell(count: Column, digest: Column, check: Column) -> Column:
+    return F.struct(count.alias("count"), digest.alias("digest"), check.alias("check"))
+
+
 def fingerprint(digests: Column) -> Column:
-    """A sketch of fixed size as text: count and xor of the digests in each of twelve cells."""
+    """A sketch of fixed size: how many digests each cell has, their xor and that of their check values, table by table."""
+    zero = F.lit(0).cast("long")
 
     def cell(table: int, place: int) -> Column:
-        inside = F.filter(
-            digests, lambda d: F.pmod(F.shiftright(d, 16 * table), F.lit(FINGERPRINT_CELLS)) == place
+        inside = F.filter(digests, lambda d: _place(d, table, 0, F.lit(FINGERPRINT_CELLS)) == place)
+        return F.aggregate(
+            inside,
+            _cell(zero, zero, zero),
+            lambda a, d: _cell(a["count"] + 1, a["digest"].bitwiseXOR(d), a["check"].bitwiseXOR(_check(d))),
         )
-        total = F.aggregate(inside, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d))
-        return F.concat_ws(":", F.hex(F.size(inside)), F.hex(total))
 
-    return F.concat_ws("-", *[cell(t, p) for t in range(TABLES) for p in range(FINGERPRINT_CELLS)])
+    return F.array(*[cell(t, p) for t in range(TABLES) for p in range(FINGERPRINT_CELLS)])
 
 
-def _place(digest: Column, table: Column, attempt: int, cells: Column) -> Column:
-    return F.pmod(F.xxhash64(digest, table, F.lit(attempt)), cells).cast("int")
+def fingerprint_text(sketch: Column) -> Column:
+    """A fingerprint as text: count, digests and check values of each cell in hexadecimal."""
+    cells = F.transform(sketch, lambda c: F.concat_ws(":", F.hex(c["count"]), F.hex(c["digest"]), F.hex(c["check"])))
+    return F.array_join(cells, "-")
 
 
-def _check(digest: Column) -> Column:
-    return F.xxhash64(F.lit("check"), digest)
+def _subtract_fingerprints(pairs: DataFrame, partitions: int) -> DataFrame:
+    """The cells in which two fingerprints (``left`` and ``right``) differ, partitioned by id."""
+    cells = F.zip_with(
+        "left",
+        "right",
+        lambda a, b: _cell(
+            a["count"] - b["count"], a["digest"].bitwiseXOR(b["digest"]), a["check"].bitwiseXOR(b["check"])
+        ),
+    )
+    placed = F.transform(cells, lambda c, i: F.struct(i.alias("at"), c["count"].alias("count"), c["digest"].alias("digest"), c["check"].alias("check")))
+    differing = F.filter(placed, lambda c: (c["count"] != 0) | (c["digest"] != 0))
+    rows = pairs.select("id", "pair", differing.alias("cells")).where(F.size("cells") > 0)
+    zero = F.lit(0).cast("long")
+    return rows.repartition(partitions, "id").select("id", "pair", F.inline("cells")).select(
+        "id",
+        "pair",
+        F.lit(FINGERPRINT_CELLS).alias("cells"),
+        F.floor(F.col("at") / FINGERPRINT_CELLS).cast("int").alias("table"),
+        (F.col("at") % FINGERPRINT_CELLS).alias("place"),
+        zero.alias("found"),
+        "count",
+        "digest",
+        "check",
+        zero.alias("left_only"),
+        zero.alias("right_only"),
+    )
 
 
 def _subtract(pairs: DataFrame, attempt: int) -> DataFrame:
-    """Cells of the left sketch less the right one; ``pairs`` is partitioned by id."""
+    """Cells of the left sketch less the right one, sized by both digest sets; ``pairs`` is partitioned by id."""
     signed = F.concat(
         F.transform("left", lambda d: F.struct(d.alias("digest"), F.lit(1).alias("sign"))),
         F.transform("right", lambda d: F.struct(d.alias("digest"), F.lit(-1).alias("sign"))),
     )
-    cells = F.ceil((F.size("left") + F.size("right")) * CELLS_PER_DIGEST * 2**attempt) + 3
+    cells = F.ceil((F.size("left") + F.size("right")) * CELLS_PER_DIGEST * 2 ** (attempt - 1)) + 3
     rows = pairs.select("id", "pair", cells.cast("int").alias("cells"), F.explode(signed).alias("e"))
-    rows = rows.select("id", "pair", "cells", "e.*", F.explode(F.array(*map(F.lit, range(TABLES)))).alias("table"))
+    places = F.array(*[
+        F.struct(F.lit(t).alias("table"), _place(F.col("e.digest"), t, attempt, F.col("cells")).alias("place"))
+        for t in range(TABLES)
+    ])
+    zero = F.lit(0).cast("long")
     return _add_up(
-        rows.select(
+        rows.select("id", "pair", "cells", "e", F.inline(places)).select(
             "id",
             "pair",
             "cells",
             "table",
-            _place(F.col("digest"), F.col("table"), attempt, F.col("cells")).alias("place"),
-            F.lit(0).cast("long").alias("found"),
-            F.col("sign").cast("long").alias("count"),
-            "digest",
-            _check(F.col("digest")).alias("check"),
-            F.lit(0).cast("long").alias("left_only"),
-            F.lit(0).cast("long").alias("right_only"),
+            "place",
+            zero.alias("found"),
+            F.col("e.sign").cast("long").alias("count"),
+            "e.digest",
+            _check(F.col("e.digest")).alias("check"),
+            zero.alias("left_only"),
+            zero.alias("right_only"),
         )
     )
 
@@ -116,7 +162,7 @@ def _peel(cells: DataFrame, table: int, attempt: int, keep_digests: bool) -> Dat
         (count == 1).cast("long"), (count == -1).cast("long"),
     )
     others = [
-        row(F.lit(t), _place(digest, F.lit(t), attempt, F.col("cells")), zero, -count, digest, check, zero, zero)
+        row(F.lit(t), _place(digest, t, attempt, F.col("cells")), zero, -count, digest, check, zero, zero)
         for t in range(TABLES)
         if t != table
     ]
@@ -125,17 +171,8 @@ def _peel(cells: DataFrame, table: int, attempt: int, keep_digests: bool) -> Dat
     return _add_up(cells.select("id", "pair", "cells", F.explode(rows).alias("r")).select("id", "pair", "cells", "r.*"))
 
 
-def differing_digests(pairs: DataFrame, attempt: int = 0, keep_digests: bool = True) -> DataFrame:
-    """One attempt at recovering what differs between two digest sets.
-
-    ``pairs`` has ``id``, ``pair`` (int), and the arrays ``left`` and ``right``;
-    partitioned by id, it is not shuffled again.
-    Returns ``id, pair, found, left_only, right_only, cells_left``: with
-    ``keep_digests`` a row for each recovered digest ``found``, else one row
-    with their numbers. A row with ``cells_left`` above 0 says that the pair
-    needs a larger sketch. Equal sets return no row.
-    """
-    cells = _subtract(pairs, attempt)
+def _recover(cells: DataFrame, attempt: int, keep_digests: bool) -> DataFrame:
+    """Peel subtracted sketches; ``cells_left`` above 0 says that a pair needs a larger one."""
     steps = [t for _ in range(SWEEPS) for t in range(TABLES)]
     peeled = reduce(lambda c, t: _peel(c, t, attempt, keep_digests), steps, cells)
     return peeled.groupBy("id", "pair", "found").agg(
@@ -145,6 +182,40 @@ def differing_digests(pairs: DataFrame, attempt: int = 0, keep_digests: bool = T
     )
 
 
+def differing_digests(versions: DataFrame, others: int, keep_digests: bool = True) -> DataFrame:
+    """What differs between version 0 of each row and its versions 1 to ``others``.
+
+    ``versions`` is a stored table with a unique ``id``, the digests ``d0``,
+    ``d1`` ... of each version and their fingerprints ``f0``, ``f1`` ...
+    Returns ``id, pair, found, left_only, right_only``, where ``pair`` numbers
+    the other version: with ``keep_digests`` a row for each digest that only one
+    of the two has, else one row with their numbers. Equal sets return no row.
+    """
+    tables = WorkTables(versions.sparkSession, "differences")
+    partitions = 3 * int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def both(kind: str) -> Column:
+        return F.inline(F.array(*[
+            F.struct(F.lit(i).alias("pair"), F.col(f"{kind}0").alias("left"), F.col(f"{kind}{i}").alias("right"))
+            for i in range(1, others + 1)
+        ]))
+
+    cells = _subtract_fingerprints(versions.select("id", both("f")), partitions)
+    solved, attempt = [], 0
+    while True:
+        result = tables.write(_recover(cells, attempt, keep_digests))
+        failed = result.where("cells_left > 0").select("id", "pair")
+        done = result.where("cells_left = 0")
+        if failed.isEmpty():
+            return reduce(DataFrame.unionAll, [*solved, done]).drop("cells_left")
+        # One row a pair is done or not; of several, those of a failed pair are found again.
+        solved.append(done.join(failed, ["id", "pair"], "left_anti") if keep_digests else done)
+        attempt += 1
+        unsolved = small_side(failed.groupBy("id").agg(F.collect_set("pair").alias("unsolved")))
+        again = versions.join(unsolved, "id").repartition("id").select("id", "unsolved", both("d"))
+        cells = _subtract(again.where(F.array_contains("unsolved", F.col("pair"))), attempt)
+
+
 def compare_versions(
     df: DataFrame, id_col: str, base: str, others: list[str], keep: dict[str, Column] | None = None
 ) -> DataFrame:
@@ -156,32 +227,16 @@ def compare_versions(
     unique and not null. Columns of ``df`` that ``keep`` does not name are left
     out, so their names cannot clash.
     """
-    tables = WorkTables(df.sparkSession, "fingerprints")
     versions = [base, *others]
     cut = df.select(
         F.col(id_col).alias("id"),
         F.struct(F.lit(0).alias("_"), *[c.alias(name) for name, c in (keep or {}).items()]).alias("kept"),
         *[paragraph_digests(F.col(c)).alias(f"d{i}") for i, c in enumerate(versions)],
     )
-    digests = tables.write(cut)
-    partitions = 3 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    both = F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col("d0").alias("left"), F.col(f"d{i}").alias("right"))
-        for i in range(1, len(versions))
-    ])
-    solved, attempt = [], 0
-    open_pairs = digests.drop("kept").repartition(partitions, "id").select("id", F.inline(both))
-    while True:
-        result = tables.write(differing_digests(open_pairs, attempt, keep_digests=False))
-        solved.append(result.where("cells_left = 0").select("id", "pair", "left_only"))
-        failed = result.where("cells_left > 0").select("id", "pair")
-        if failed.isEmpty():
-            break
-        again = digests.join(small_side(failed.select("id").distinct()), "id", "left_semi").repartition("id")
-        open_pairs = again.select("id", F.inline(both)).join(small_side(failed), ["id", "pair"], "left_semi")
-        attempt += 1
+    sketches = [fingerprint(F.col(f"d{i}")).alias(f"f{i}") for i in range(len(versions))]
+    digests = WorkTables(df.sparkSession, "fingerprints").write(cut.select("*", *sketches))
     wide = (
-        reduce(DataFrame.unionAll, solved)
+        differing_digests(digests, len(others), keep_digests=False)
         .groupBy("id")
         .agg(*[F.sum(F.when(F.col("pair") == i, F.col("left_only"))).alias(f"only{i}") for i in range(1, len(versions))])
     )
@@ -195,7 +250,7 @@ def compare_versions(
         "id",
         "kept",
         *[F.size(f"d{i}").alias(f"n{i}") for i in range(len(versions))],
-        *[fingerprint(F.col(f"d{i}")).alias(f"fingerprint_{c}") for i, c in enumerate(versions)],
+        *[fingerprint_text(F.col(f"f{i}")).alias(f"fingerprint_{c}") for i, c in enumerate(versions)],
     )
     return described.join(wide, "id", "left").select(
         F.col("id").alias(id_col),

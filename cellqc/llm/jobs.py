@@ -58,12 +58,14 @@ def toxicity_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> toxicit
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's toxicity score and decision."""
+    """Every document's toxicity score and decision, and the sentences that offend."""
     ship_package(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     model = toxicity_model(spark, docs, sf_dir)
-    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.score(F.col("text"), model).alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+    found = toxicity.score_with_sentences(F.col("text"), model).alias("found")
+    scored = docs.select("doc_id", held_out().alias("held_out"), found)
+    decision = (F.col("found.score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "found.score", decision, "found.sentences")
 
 
 def near_duplicate_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

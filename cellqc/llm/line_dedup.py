@@ -9,8 +9,11 @@ length and looks up its own substrings there for every length from its own to
 ``EDITS`` less. Lines that meet are verified with the built-in banded edit
 distance inside the join, so that no list of candidate pairs is ever written.
 
-Lines of fewer than ``MIN_CHARS`` characters always stay: they repeat by nature.
-A null text stays null, an empty one empty. Document ids are unique.
+Lines of fewer than ``MIN_CHARS`` characters go only if they repeat an earlier
+one exactly, as two edits make other words of them. Lines without a letter or
+digit, such as blank ones, rules and braces, always stay: they give the text its
+form. A null text stays null, an empty one empty, and an empty table gives an
+empty one. Document ids are unique.
 """
 
 from __future__ import annotations
@@ -47,9 +50,9 @@ def segment_keys(line: Column, edits: int = EDITS) -> Column:
 
 
 def lines_of(docs: DataFrame) -> DataFrame:
-    """``at`` (document and position), ``line`` and its 128-bit ``digest`` for each line that is long enough."""
+    """``at`` (document and position), ``line`` and its 128-bit ``digest`` for each line with a letter or digit."""
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    return lines.where(F.char_length("line") >= MIN_CHARS).select(
+    return lines.where(F.col("line").rlike(r"[\p{L}\p{N}]")).select(
         F.struct("id", "place").alias("at"),
         "line",
         F.struct(F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")).alias("digest"),
@@ -59,7 +62,8 @@ def lines_of(docs: DataFrame) -> DataFrame:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """``at`` of every line that repeats an earlier one; ``docs`` has ``id`` and ``text``."""
     tables = WorkTables(docs.sparkSession, "lines")
-    keyed = tables.write(lines_of(docs).select("at", "digest", segment_keys(F.col("line")).alias("keys")))
+    keys = F.when(F.char_length("line") >= MIN_CHARS, segment_keys(F.col("line")))
+    keyed = tables.write(lines_of(docs).select("at", "digest", keys.alias("keys")))
     places = keyed.select("at", "digest")
     firsts = places.groupBy("digest").agg(F.min("at").alias("first"), F.count("*").alias("copies"))
 

@@ -181,16 +181,6 @@ def _answer(crowded: int):
     return run
 
 
-def _by_id(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """One row for each id, with its starts and counts as arrays."""
-    order = np.argsort(ids, kind="stable")
-    ids, starts, counts = ids[order], starts[order].astype(np.int32), counts[order].astype(np.int32)
-    cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-    firsts = np.r_[0, cuts] if len(ids) else cuts
-    columns = {"id": ids[firsts].tolist(), "starts": np.split(starts, cuts), "counts": np.split(counts, cuts)}
-    return pd.DataFrame({name: values[: len(firsts)] for name, values in columns.items()}, dtype=object)
-
-
 def _cut(blocks: int, crowded: np.ndarray):
     """The fragments of marked runs, dealt into blocks by key.
 

@@ -59,7 +59,11 @@ class ToxicityModel:
 
     def score(self, text: str | None) -> float:
         """The chance that at least one sentence is toxic, beyond what sentences of unknown words would give."""
-        odds = np.array([z for _, _, z in self.sentence_scores(text)])
+        return self.combine(self.sentence_scores(text))
+
+    def combine(self, sentences: list[tuple[int, int, float]]) -> float:
+        """The noisy-or of ``sentence_scores``."""
+        odds = np.array([z for _, _, z in sentences])
         mass = np.logaddexp(0, odds) - np.logaddexp(0, self.bias)
         return float(-np.expm1(-np.maximum(mass, 0).sum()))
 
@@ -117,29 +121,27 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def score(text: Column, model: ToxicityModel) -> Column:
     """Each document's toxicity from 0 to 1."""
-    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by the training rows
-
-    @pandas_udf("double")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
-            yield pd.Series([shared.value.score(text) for text in texts], dtype=float)
+    return score_with_sentences(text, model)["score"]
 
-    return run(text)
 
+def score_with_sentences(text: Column, model: ToxicityModel, threshold: float = 0.5) -> Column:
+    """Each document's toxicity ``score`` and its offending ``sentences``.
 
-def offending_sentences(text: Column, model: ToxicityModel, threshold: float = 0.5) -> Column:
-    """Start, end (characters) and score of each sentence that is itself likely toxic."""
-    shared = SparkSession.active().sparkContext.broadcast(model)
+    A sentence offends if its own score reaches the threshold; it is given by
+    its start and end (code points, end excluded) and that score. A document may
+    be toxic through several doubtful sentences, none of which offends alone.
+    """
+    shared = SparkSession.active().sparkContext.broadcast(model)  # bounded by the training rows
 
-    @pandas_udf("array<struct<start: int, end: int, score: double>>")
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @pandas_udf("score double, sentences array<struct<start: int, end: int, score: double>>")
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [
-                [(a, b, 1 / (1 + np.exp(-z))) for a, b, z in shared.value.sentence_scores(text)] for text in texts
-            ]
-            yield pd.Series(
-                [[{"start": a, "end": b, "score": p} for a, b, p in spans if p >= threshold] for spans in found],
-                dtype=object,
-            )
+            rows = []
+            for text in texts:
+                spans = shared.value.sentence_scores(text)
+                likely = [(a, b, float(1 / (1 + np.exp(-z)))) for a, b, z in spans]
+                found = [{"start": a, "end": b, "score": p} for a, b, p in likely if p >= threshold]
+                rows.append((shared.value.combine(spans), found))
+            yield pd.DataFrame(rows, columns=["score", "sentences"])
 
     return run(text)

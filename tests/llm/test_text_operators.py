@@ -50,10 +50,23 @@ def test_fingerprint_likeness_equals_set_comparison(spark):
 
 
 def test_recovered_digests_are_the_difference(spark):
-    pairs = spark.createDataFrame([(1, 0, list(range(50)), list(range(5, 53)))], "id long, pair int, left array<long>, right array<long>")
-    rows = fingerprints.differing_digests(pairs).collect()
-    assert {r.found for r in rows if r.left_only} == set(range(5))
-    assert {r.found for r in rows if r.right_only} == {50, 51, 52}
+    rng = random.Random(11)
+    wide = [rng.getrandbits(63) for _ in range(700)]
+    sets = {
+        1: (list(range(50)), list(range(5, 53)), list(range(50))),  # digests that all fall into few cells at first
+        2: (wide[:100], wide[2:101], wide[300:]),
+        3: ([], wide[:1], []),
+        4: (wide[:400], wide[200:600], wide[:399]),
+    }
+    rows = spark.createDataFrame([(i, *s) for i, s in sets.items()], "id long, d0 array<long>, d1 array<long>, d2 array<long>")
+    rows = rows.select("*", *[fingerprints.fingerprint(F.col(f"d{i}")).alias(f"f{i}") for i in range(3)])
+    found = fingerprints.differing_digests(rows, 2).collect()
+    assert len(found) == len({(r.id, r.pair, r.found) for r in found})
+    for i, (base, *others) in sets.items():
+        for pair, other in enumerate(others, 1):
+            of_pair = [r for r in found if (r.id, r.pair) == (i, pair)]
+            assert {r.found for r in of_pair if r.left_only} == set(base) - set(other)
+            assert {r.found for r in of_pair if r.right_only} == set(other) - set(base)
 
 
 def test_bpe_round_trip_and_parts(spark):
@@ -147,7 +160,7 @@ def test_line_dedup_equals_comparing_all_lines(spark):
             line = line[:at] + rng.choice(["", "x", "é" + line[at]]) + line[at + 1 :]
         return line
 
-    docs = [(i, "\n".join([corrupted(rng.choice(base)) for _ in range(4)] + ["short"])) for i in range(60)]
+    docs = [(i, "\n".join([corrupted(rng.choice(base)) for _ in range(4)] + ["short", "", "}", f"no. {i % 9}"])) for i in range(60)]
     docs += [(100, None), (101, "")]
     got = line_dedup.drop_repeated_lines(spark.createDataFrame(docs, DOCS), "doc_id", "text").collect()
     got = {r.doc_id: r.text for r in got}
@@ -155,10 +168,13 @@ def test_line_dedup_equals_comparing_all_lines(spark):
     for i, text in docs:
         kept = []
         for line in (text or "").split("\n"):
-            if len(line) < line_dedup.MIN_CHARS:
+            if not any(map(str.isalnum, line)):
                 kept.append(line)
                 continue
-            if not any(edit_distance(line, earlier) <= line_dedup.EDITS for earlier in seen):
+            if len(line) < line_dedup.MIN_CHARS:
+                if line not in seen:
+                    kept.append(line)
+            elif not any(edit_distance(line, earlier) <= line_dedup.EDITS for earlier in seen if len(earlier) >= line_dedup.MIN_CHARS):
                 kept.append(line)
             seen.append(line)
         assert got[i] == (None if text is None else "\n".join(kept))
@@ -281,6 +297,27 @@ def test_toxicity_finds_held_out_documents_and_their_sentences():
     assert model.score(None) == model.score("") == 0
 
 
+def test_toxic_sentences_are_located(spark):
+    model = toxicity.ToxicityModel({"zzbad": 9.0, "zzodd": 6.6}, -7.0)
+    texts = ["fine words. a zzbad one! more", "zzodd a. zzodd b. zzodd c", "all fine", "", None, "é" * 100_000 + ". zzbad"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "sentences long, text string")
+    found = rows.select("*", toxicity.score_with_sentences(F.col("text"), model).alias("found")).collect()
+    found = {r[0]: r.found for r in found}
+    assert [texts[i][s.start : s.end] for i, r in sorted(found.items()) for s in r.sentences] == [" a zzbad one", " zzbad"]
+    assert [r.score >= toxicity.THRESHOLD for _, r in sorted(found.items())] == [True, True, False, False, False, True]
+    assert all(r.score == model.score(texts[i]) for i, r in found.items())
+
+
+def test_toxicity_training_finds_planted_word(spark):
+    rng = random.Random(14)
+    docs = [(i, ". ".join([invented_text(rng, 6)] * 3 + ["zzbad thing"] * (i % 3 == 0))) for i in range(200)] + [(900, None), (901, "")]
+    labels = [(i, int(i % 3 == 0)) for i, _ in docs[:150]] + [(900, 0), (901, None), (5000, 1)]
+    model = toxicity.train(spark.createDataFrame(docs, DOCS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    assert all((model.score(text) >= toxicity.THRESHOLD) == (i % 3 == 0) for i, text in docs[150:200])
+    empty = toxicity.train(spark.createDataFrame([], DOCS), spark.createDataFrame([], "doc_id long, toxic int"))
+    assert empty.score("zzbad thing") == 0
+
+
 def test_token_rollup_follows_changes_and_repeats(spark):
     schema = "source string, lang string, tokenizer string, tokens int"
     first = spark.createDataFrame([("a", "en", "v1", 5), ("a", "en", "v1", 7), (None, None, "v1", 1)], schema)
