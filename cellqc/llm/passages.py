@@ -39,7 +39,7 @@ from pyspark.sql.pandas.functions import pandas_udf
 from cellqc.session import WorkTables, arrow_batches
 
 LENGTH = 50
-GRAM = 12
+GRAM = 16
 RUN = 64  # strings in one fragment
 SLICE = 1 << 20  # bytes hashed at a time
 KEYS_PER_BLOCK = 400_000
