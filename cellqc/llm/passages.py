@@ -48,7 +48,7 @@ CROWDED = 1_000_000  # runs with one key that may meet in a block
 MIXERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xBF58476D1CE4E5B9)
 RUNS = "block int, keys array<long>, ids array<long>, starts array<int>, counts array<int>"
 FRAGMENTS = "block int, ids array<long>, starts array<int>, counts array<int>, text binary"
-MARKS = "id long, starts array<int>, counts array<int>, crowded array<long>"
+MARKS = "id long, start int, count int, crowded boolean"
 
 
 def string_keys(text: np.ndarray) -> np.ndarray:
@@ -101,16 +101,6 @@ def keyed_runs(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     return tuple(np.concatenate(column) for column in zip(*found, strict=True))
 
 
-def _by_id(ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> pd.DataFrame:
-    """One row for each id, with its starts and counts as arrays."""
-    order = np.argsort(ids, kind="stable")
-    ids, starts, counts = ids[order], starts[order].astype(np.int32), counts[order].astype(np.int32)
-    cuts = np.flatnonzero(ids[1:] != ids[:-1]) + 1
-    firsts = np.r_[0, cuts] if len(ids) else cuts
-    columns = {"id": ids[firsts].tolist(), "starts": np.split(starts, cuts), "counts": np.split(counts, cuts)}
-    return pd.DataFrame({name: values[: len(firsts)] for name, values in columns.items()}, dtype=object)
-
-
 def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
     """Keys are smallest hashes, so they are small: another hash spreads them evenly."""
     spread = keys.view(np.uint64) * np.uint64(MIXERS[0])
@@ -160,23 +150,24 @@ def _ask(blocks: int):
 
 
 def _answer(crowded: int):
-    """The runs of one block whose key several documents have, and the keys with more than ``crowded`` runs."""
+    """The runs of one block whose key several documents have; then, as ``id``, the keys with more than ``crowded`` runs."""
 
     def run(asked: pd.DataFrame) -> pd.DataFrame:
         key, ids, start, count = (np.concatenate(asked[c].tolist()) for c in ("keys", "ids", "starts", "counts"))
         known, open_ones = count < 0, np.flatnonzero(count >= 0)
         order = open_ones[np.lexsort((ids[open_ones], key[open_ones]))]
-        wanted, many = np.zeros(0, np.int64), []
+        wanted = many = np.zeros(0, np.int64)
         if len(order):
             k, i, s = key[order], ids[order], start[order].astype(np.int64)
             first = np.flatnonzero(np.r_[True, k[1:] != k[:-1]])
             sizes = np.diff(first, append=len(k))
             shared = (i[first] != i[first + sizes - 1]) | (np.minimum.reduceat(s, first) < 0)
             wanted = order[np.repeat(shared, sizes) & (s >= 0)]
-            many = k[first][np.add.reduceat(np.where(s < 0, -s, 1), first) > crowded].tolist()
-        found = _by_id(*(np.r_[c[known], c[wanted]] for c in (ids, start, np.abs(count))))
-        rows = [(*row, None) for row in found.itertuples(index=False)] + [(None, None, None, many)] * bool(many)
-        return pd.DataFrame(rows, columns=["id", "starts", "counts", "crowded"], dtype=object)
+            many = k[first][np.add.reduceat(np.where(s < 0, -s, 1), first) > crowded]
+        none = np.zeros(len(many), np.int64)
+        columns = {"id": (ids, many), "start": (start, none), "count": (np.abs(count), none)}
+        found = pd.DataFrame({name: np.r_[c[known], c[wanted], more] for name, (c, more) in columns.items()})
+        return found.assign(crowded=np.arange(len(found)) >= len(found) - len(many))
 
     return run
 
@@ -194,7 +185,7 @@ def _cut(blocks: int, crowded: np.ndarray):
             ids, starts, counts, fragments = [], [], [], []
             for row in batch.sort_values("id").itertuples(index=False):
                 text = zlib.decompress(row.text)
-                start, count = np.concatenate(row.starts), np.concatenate(row.counts)
+                start, count = row.starts, row.counts
                 if len(crowded):
                     firsts = np.frombuffer(b"".join([text[s : s + LENGTH] for s in start.tolist()]), np.uint8)
                     alone = np.isin(string_keys(firsts)[::LENGTH], crowded)
@@ -290,7 +281,8 @@ def _match(cut: pd.DataFrame) -> pd.DataFrame:
     if new.any():
         text = np.frombuffer(b"".join(map(zlib.decompress, cut["text"])), np.uint8) + np.uint8(1)  # what separates fragments becomes 0
         removed.append(_repeats(text, ids[new], starts[new], counts[new]))
-    return _by_id(*(np.concatenate(c) for c in zip(*removed, strict=True)))
+    found = map(np.concatenate, zip(*removed, strict=True))
+    return pd.DataFrame(dict(zip(["id", "start", "count"], found, strict=True)))
 
 
 def _repeats(text: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -308,13 +300,13 @@ def _repeats(text: np.ndarray, ids: np.ndarray, starts: np.ndarray, counts: np.n
     return ids[owner[at]], starts[owner[at]] + at - first[owner[at]], np.diff(begins, append=len(gone))
 
 
-def _merged(starts: list[np.ndarray] | None, counts: list[np.ndarray] | None) -> np.ndarray:
+def _merged(starts: np.ndarray | None, counts: np.ndarray | None) -> np.ndarray:
     """Maximal removed spans, as rows of start and end."""
     if starts is None:
         return np.zeros((0, 2), np.int64)
-    begin, size = np.concatenate(starts).astype(np.int64), np.concatenate(counts)
-    order = np.argsort(begin)
-    begin, end = begin[order], np.maximum.accumulate((begin + size)[order] + LENGTH - 1)
+    order = np.argsort(starts)
+    begin = starts[order].astype(np.int64)
+    end = np.maximum.accumulate(begin + counts[order] + LENGTH - 1)
     new = np.flatnonzero(np.r_[True, begin[1:] > end[:-1]])
     return np.stack([begin[new], np.r_[end[new[1:] - 1], end[-1]]], axis=1)
 
@@ -334,7 +326,7 @@ def _packed(texts: pd.Series) -> pd.Series:
 
 
 def repeated_strings(docs: DataFrame, packed: DataFrame) -> DataFrame:
-    """``id, starts, counts``: runs of starts of strings that a smaller id has too.
+    """``id, start, count``: runs of starts of strings that a smaller id has too.
 
     ``docs`` has ``id`` and ``text``, ``packed`` the same texts compressed.
     """
@@ -342,12 +334,12 @@ def repeated_strings(docs: DataFrame, packed: DataFrame) -> DataFrame:
     runs = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) * 2 // (LENGTH - GRAM)
     asked = docs.mapInPandas(_ask(1 + runs // KEYS_PER_BLOCK), RUNS)
     marks = tables.write(asked.groupBy("block").applyInPandas(_answer(CROWDED), MARKS))
-    crowded = marks.where("crowded is not null").select(F.explode("crowded"))  # at most one in CROWDED runs
+    crowded = marks.where("crowded").select("id")  # at most one in CROWDED runs
     crowded = np.array([key for (key,) in crowded.collect()], np.int64)
-    marks = marks.where("id is not null").groupBy("id")
-    marks = marks.agg(F.collect_list("starts").alias("starts"), F.collect_list("counts").alias("counts"))
+    marks = marks.where("not crowded").groupBy("id")
+    marks = marks.agg(F.collect_list("start").alias("starts"), F.collect_list("count").alias("counts"))
     cut = packed.join(marks, "id").mapInPandas(_cut(1 + runs // 3 // FRAGMENTS_PER_BLOCK, crowded), FRAGMENTS)
-    return tables.write(cut.groupBy("block").applyInPandas(_match, "id long, starts array<int>, counts array<int>"))
+    return tables.write(cut.groupBy("block").applyInPandas(_match, "id long, start int, count int"))
 
 
 def drop_repeated_passages(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -356,6 +348,6 @@ def drop_repeated_passages(df: DataFrame, id_col: str, text_col: str) -> DataFra
     packed = docs.select("id", pandas_udf(_packed, "binary")("text").alias("text"))  # texts are shuffled twice
     with arrow_batches(df.sparkSession, 1000):
         runs = repeated_strings(docs, packed)
-    runs = runs.groupBy("id").agg(F.collect_list("starts").alias("s"), F.collect_list("counts").alias("c"))
+    runs = runs.groupBy("id").agg(F.collect_list("start").alias("s"), F.collect_list("count").alias("c"))
     without = pandas_udf(_without, "n_bytes long, kept binary, starts array<int>, ends array<int>")
     return packed.join(runs, "id", "left").select("id", without("text", "s", "c").alias("r")).select("id", "r.*")
