@@ -15,6 +15,7 @@ from cellqc.functions import normalize_barcode
 from cellqc.sources.files import CLASSIFICATION_PREFIX, MATRIX_PREFIX
 
 FOLDER = ("sample_id", "folder")
+RAW_MATRIX = "raw_feature_bc_matrix"
 
 
 def _name() -> Column:
@@ -31,12 +32,38 @@ def matrix_folders(files: DataFrame) -> DataFrame:
     )
 
 
+def raw_matrix_folders(files: DataFrame) -> DataFrame:
+    """The unfiltered matrix folder beside each sample's filtered one: ``(sample_id, folder)``."""
+    parent = F.regexp_extract("folder", "^(.*/)?[^/]*$", 1)
+    beside = matrix_folders(files).select("sample_id", F.concat(parent, F.lit(RAW_MATRIX)).alias("path"))
+    found = files.filter("is_folder").join(beside, ["sample_id", "path"], "left_semi")
+    return found.select("sample_id", F.col("path").alias("folder")).distinct()
+
+
 def classification_files(files: DataFrame) -> DataFrame:
     """The genome-classification files of mixed-species samples: ``(sample_id, path)``."""
     found = files.filter(~F.col("is_folder") & _name().startswith(CLASSIFICATION_PREFIX))
     return found.select("sample_id", "path").distinct()
 
 
+def genome_calls(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The genome that each droplet of a mixed-species sample was called as: ``(sample_id, barcode, call)``.
+
+    The files are comma-separated; their first line names the columns.
+    """
+    text = lines.join(classification_files(files), "path")
+    header = text.groupBy("path").agg(F.min(F.struct("line_no", "line")).alias("header"))
+    names, fields = F.split("header.line", ","), F.split("line", ",")
+
+    def field(name: str) -> Column:
+        at = F.array_position(names, name)
+        return F.when(at > 0, F.try_element_at(fields, F.nullif(at, F.lit(0)).cast("int")))
+
+    return text.join(header, "path").where("line_no > header.line_no").select(
+        "sample_id", normalize_barcode(field("barcode"), F.lit(True)).alias("barcode"), field("call").alias("call")
+    )
+
+
 def found_inputs(files: DataFrame) -> DataFrame:
     """Per sample with files: its matrix folder, if any, and its classification files."""
     calls = classification_files(files).groupBy("sample_id").agg(F.sort_array(F.collect_set("path")).alias("paths"))
@@ -81,17 +108,26 @@ def size_mismatches(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def barcode_lines(folders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The barcodes that each matrix lists, with their line numbers ``b``."""
+    return _lines_of(folders, lines, "barcodes.tsv.gz").select(
+        *FOLDER, F.col("line_no").alias("b"), normalize_barcode("line", F.lit(True)).alias("barcode")
+    )
+
+
 def read_matrices(files: DataFrame, lines: DataFrame) -> DataFrame:
-    """All samples' counts in one long table ``(sample_id, barcode, gene_id, symbol, umi)``.
+    """The counts of every sample's filtered matrix (see :func:`read_folders`)."""
+    return read_folders(matrix_folders(files), lines)
+
+
+def read_folders(folders: DataFrame, lines: DataFrame) -> DataFrame:
+    """The counts of one matrix folder a sample in one long table ``(sample_id, barcode, gene_id, symbol, umi)``.
 
     Entries that point to no line are left out, as are genes whose counts in a
     cell add up to 0. A gene listed twice has the symbol of its first line.
     """
-    folders = matrix_folders(files)
     _, entries = _numbers(folders, lines)
-    barcodes = _lines_of(folders, lines, "barcodes.tsv.gz").select(
-        *FOLDER, F.col("line_no").alias("b"), normalize_barcode("line", F.lit(True)).alias("barcode")
-    )
+    barcodes = barcode_lines(folders, lines)
     fields = F.split("line", "\t")
     genes = _lines_of(folders, lines, "features.tsv.gz").select(
         *FOLDER, F.col("line_no").alias("a"), fields[0].alias("gene_id"), F.try_element_at(fields, F.lit(2)).alias("symbol")

@@ -68,34 +68,74 @@ def sample_table(sheet: DataFrame) -> DataFrame:
     return picked.select("sample_id", "r.*")
 
 
-def read_sample_sheet(sheet: DataFrame, validate: bool = True) -> DataFrame:
-    """Clean sample sheet: one row per sample with input mode, prep and denoising flag.
+def checked_rows(sheet: DataFrame) -> DataFrame:
+    """Distinct cleaned sheet rows, after a check that they can drive a run (one small aggregate job).
 
-    With ``validate`` the sheet is checked first (one small aggregate job):
-    a sample listed with differing rows, or a preparation type other than
+    A sample listed with differing rows, or a preparation type other than
     ``cell`` or ``nuclei`` after cleaning, raises :class:`SheetError`.
     """
     rows = clean_sheet(sheet).distinct()
-    if validate:
-        bad = (
-            rows.groupBy("sample_id")
-            .agg(
-                F.count(F.lit(1)).alias("n_rows"),
-                F.bool_or(~F.col("prep").isin(*PREPS)).alias("bad_prep"),
-            )
-            .filter((F.col("n_rows") > 1) | F.col("bad_prep"))
-            .limit(20)
-            .collect()
+    bad = (
+        rows.groupBy("sample_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.bool_or(~F.col("prep").isin(*PREPS)).alias("bad_prep"),
         )
-        if bad:
-            differing = sorted(r["sample_id"] for r in bad if r["n_rows"] > 1)
-            preps = sorted(r["sample_id"] for r in bad if r["bad_prep"])
-            raise SheetError(
-                f"sample sheet rejected: differing rows for {differing}; unknown prep for {preps}"
-            )
+        .filter((F.col("n_rows") > 1) | F.col("bad_prep"))
+        .limit(20)
+        .collect()
+    )
+    if bad:
+        differing = sorted(r["sample_id"] for r in bad if r["n_rows"] > 1)
+        preps = sorted(r["sample_id"] for r in bad if r["bad_prep"])
+        raise SheetError(f"sample sheet rejected: differing rows for {differing}; unknown prep for {preps}")
+    return rows
+
+
+def read_sample_sheet(sheet: DataFrame, validate: bool = True) -> DataFrame:
+    """Clean sample sheet: one row per sample with input mode, prep and denoising flag.
+
+    With ``validate`` the sheet is checked first (see :func:`checked_rows`).
+    """
+    rows = checked_rows(sheet) if validate else clean_sheet(sheet)
     return rows.select(*SAMPLE_COLUMNS).distinct()
 
 
+# Where each tool puts its output below the folder that the sheet names.
+CELLRANGER_MATRIX = "/filtered_feature_bc_matrix.h5"
+STARSOLO_MATRIX = "/output/GeneFull/filtered/"
+STARSOLO_VELOCITY = "/output/Velocyto/raw/"
+CELLBENDER_MATRIX = "/cellbender.h5"
+
+
+def input_paths(rows: DataFrame) -> DataFrame:
+    """The files that gathering reads: ``(sample_id, gene_path, velocity_path, denoised_path, prep)``.
+
+    ``rows`` are cleaned sheet rows. A Cell Ranger matrix wins over one of STARsolo;
+    a path is null where the sheet does not name its tool's folder.
+    """
+    return rows.select(
+        "sample_id",
+        F.coalesce(
+            F.concat("path_to_cellranger", F.lit(CELLRANGER_MATRIX)), F.concat("path_to_starsolo", F.lit(STARSOLO_MATRIX))
+        ).alias("gene_path"),
+        F.concat("path_to_starsolo", F.lit(STARSOLO_VELOCITY)).alias("velocity_path"),
+        F.concat("path_to_cellbender", F.lit(CELLBENDER_MATRIX)).alias("denoised_path"),
+        "prep",
+    )
+
+
+def rows_from_ids(ids: DataFrame, starsolo: str, cellbender: str, prep: str = "cell") -> DataFrame:
+    """Sheet rows for a plain list of sample ids whose outputs lie in one folder for each tool."""
+    return ids.select("sample_id").distinct().select(
+        "sample_id",
+        F.lit(None).cast("string").alias("path_to_cellranger"),
+        F.concat(F.lit(f"{starsolo}/"), "sample_id").alias("path_to_starsolo"),
+        F.concat(F.lit(f"{cellbender}/"), "sample_id").alias("path_to_cellbender"),
+        F.lit(prep).alias("prep"),
+    )
+
+
 def validate_sample_sheet(sheet: DataFrame, entries: DataFrame) -> DataFrame:
     """One row per sample and problem found on the sheet; clean samples give none.
 
