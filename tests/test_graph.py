@@ -10,6 +10,7 @@ import pandas as pd
 import pytest
 
 from cellqc.operators import clustering
+from cellqc.operators import knn as neighbours
 from cellqc.operators.clustering import modularity_clusters
 from cellqc.operators.knn import knn, shared_neighbour_graph
 
@@ -36,7 +37,21 @@ def test_knn_is_exact(spark):
             assert mine == [b for _, b in order]
 
 
-def test_knn_finds_nearly_all_neighbours_of_groups_with_many_leaves(spark):
+def test_knn_is_exact_for_thousands_of_points_and_many_equal_ones(spark):
+    rng = np.random.default_rng(8)
+    n, k = 4000, 10
+    x = rng.normal(size=(n, 15))
+    x[:200] = x[0]  # more equal distances than there are places
+    df = spark.createDataFrame(pd.DataFrame({"sample_id": "S", "barcode": np.arange(n), "vec": list(x)}))
+    got = knn(df, k=k).toPandas().sort_values(["src", "rank"])["dst"].to_numpy().reshape(n, k)
+    for i in [*range(0, 200, 20), *range(200, n, 100)]:
+        d = np.sqrt(((x - x[i]) ** 2).sum(1))
+        d[i] = np.inf
+        assert got[i].tolist() == np.argsort(d, kind="stable")[:k].tolist()
+
+
+def test_knn_finds_nearly_all_neighbours_of_groups_with_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 1000)
     rng = np.random.default_rng(6)
     n, k = 6000, 10
     x = rng.normal(size=(n, 20)) * 0.85 ** np.arange(20)
