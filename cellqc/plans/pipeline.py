@@ -44,6 +44,7 @@ RUN_MODES = {
     "until_integrate": (1, 5),
     "only_integrate": (6, 6),
 }
+FILES_PER_DAY = 16
 GATHER_COLUMNS = ("sample_id", "barcode", "gene_id", *COUNT_COLUMNS)
 
 
@@ -101,13 +102,29 @@ def deliveries(sheet: DataFrame) -> list[str]:
     return [r["day"] for r in days.collect()]
 
 
+def entries_by_day(spark: SparkSession, sheet: DataFrame, entries: DataFrame) -> DataFrame:
+    """The entries of the samples on ``sheet``, stored in a folder for each delivery ``day`` of their sample."""
+    days = sheet.select("sample_id", F.to_date("sequenced_at").cast("string").alias("day")).distinct()
+    dealt = entries.select("sample_id", "layer", "barcode", "gene_id", "umi").join(F.broadcast(days), "sample_id")
+    folder = work_folder(spark, "entries-by-day")
+    # a few files for each day, however many tasks read the entries
+    part = F.pmod(F.xxhash64("barcode"), F.lit(FILES_PER_DAY))
+    dealt.repartition("day", part).write.partitionBy("day").parquet(folder)
+    return spark.read.schema(dealt.schema).parquet(folder)
+
+
 def upsert_sample_counts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Deliver the sheet's samples day by day (by ``sequenced_at``) into a gathered store."""
+    """Deliver the sheet's samples day by day (by ``sequenced_at``) into a gathered store.
+
+    The entries are first dealt out to their days, so that a delivery reads only
+    those of its own samples.
+    """
     inp = Inputs(spark, folder)
     store = store or work_folder(spark, "gathered-store")
+    entries = entries_by_day(spark, inp.sample_sheet, inp.matrix_entries)
     for day in deliveries(inp.sample_sheet):
         batch = inp.sample_sheet.filter(F.to_date("sequenced_at").cast("string") == F.lit(day))
-        upsert_samples(spark, store, batch, inp.barcode_lists, inp.matrix_entries)
+        upsert_samples(spark, store, batch, inp.barcode_lists, entries.where(F.col("day") == day).drop("day"))
     return read_store(spark, store)
 
 

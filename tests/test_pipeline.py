@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 import pytest
@@ -83,3 +84,16 @@ def test_stages_after_a_changed_one_run_again(spark, tmp_path, monkeypatch):
     assert runs[6:] == ["gather"] * 6
     run_stages(spark, "unused", run_dir)
     assert runs[12:] == list(pipeline.STAGES)
+
+
+def test_a_delivery_reads_only_the_entries_of_its_day(spark):
+    days = [dt.datetime(2026, 1, d, 9) for d in (1, 2)]
+    sheet = spark.createDataFrame([("A", days[0]), ("B", days[1]), ("A", days[1])], "sample_id string, sequenced_at timestamp")
+    rows = [(s, "gene", "AAA", f"g{i}", i) for s in "ABC" for i in range(3)]
+    entries = spark.createDataFrame(rows, "sample_id string, layer string, barcode string, gene_id string, umi long")
+    dealt = pipeline.entries_by_day(spark, sheet, entries)
+    first, second = (dealt.where(F.col("day") == f"2026-01-0{d}").drop("day") for d in (1, 2))
+    assert sorted(tuple(r) for r in first.collect()) == rows[:3]
+    assert sorted(tuple(r) for r in second.collect()) == rows[:6]
+    plan = second._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
