@@ -7,6 +7,7 @@ import re
 
 from cellqc.operators.gather import gather
 from cellqc.operators.metrics import cell_metrics
+from cellqc.session import widen_shuffles
 
 
 def test_entries_are_not_shuffled_by_sample(spark):
@@ -34,3 +35,16 @@ def test_entries_are_not_shuffled_by_sample(spark):
     assert joined
     # one-column joins are those within the table of samples
     assert not [j for j in re.findall(r"SortMergeJoin \[sample_id#\d+\], \[sample_id#\d+\], (\w+)", plan) if j == "Inner"]
+
+
+def test_shuffles_get_more_partitions_for_more_input(spark):
+    key = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.set(key, "8")
+        widen_shuffles(spark.range(10, numPartitions=2))
+        assert spark.conf.get(key) == "8"
+        widen_shuffles(spark.range(10, numPartitions=50))
+        assert spark.conf.get(key) == "200"
+    finally:
+        spark.conf.set(key, before) if before else spark.conf.unset(key)
