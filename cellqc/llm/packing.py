@@ -32,6 +32,7 @@ NEARLY_FULL = 4  # free tokens up to which a sequence leaves the tree early
 ITEMS_PER_GROUP = 20_000
 KNOWN_WORDS = 1_000_000  # words a worker remembers before it starts anew
 WORDS_TOGETHER = 2000
+LETTERS_TOGETHER = 500_000  # length of the texts whose new words are encoded at once
 PUNCTUATED = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
 
 
@@ -53,25 +54,40 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
         self._known: dict[str, bytes] = {}
+        normalizer = self._tokenizer.normalizer
+        self._folds_case = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
         size = self._tokenizer.get_vocab_size()
         self._ends_word = np.array([(self._tokenizer.id_to_token(i) or "").endswith("</w>") for i in range(size)])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
-        known = self._known
+        group, size = [], 0
         for text in texts:
-            words = text.replace("\n", " ").split(" ")
-            new = {w: self._parts(w) for w in words if w not in known}
-            if len(known) + len(new) > KNOWN_WORDS:
-                known.clear()
-                new = {w: self._parts(w) for w in words}
-            parts = [p for p in dict.fromkeys(p for both in new.values() for p in both) if p not in known]
-            known.update(self._encoded(parts))
-            known.update((w, b"".join([known[p] for p in both])) for w, both in new.items())
-            yield b"".join([known[w] for w in words])
-
-    def _encoded(self, parts: list[str]) -> Iterator[tuple[str, bytes]]:
-        plain = [p for p in parts if p.lower().isalpha()]
-        single = [p for p in parts if not p.lower().isalpha()]
+            group.append(text.replace("\n", " ").split(" "))
+            size += len(text)
+            if size >= LETTERS_TOGETHER:
+                yield from self._joined(group)
+                group, size = [], 0
+        yield from self._joined(group)
+
+    def _joined(self, group: list[list[str]]) -> Iterator[bytes]:
+        """The ids of each text's words; words that no text had before are encoded together."""
+        known = self._known
+        words = set().union(*group)
+        new = words.difference(known)
+        if len(known) + len(new) > KNOWN_WORDS:
+            known.clear()
+            new = words
+        plain = {w for w in new if w.islower() and w.isalpha()}  # these have no parts
+        others = {w: self._parts(w) for w in new - plain}
+        known.update(self._encoded(plain.union(*others.values()).difference(known)))
+        known.update((w, b"".join([known[p] for p in both])) for w, both in others.items() if w not in known)
+        for text in group:
+            yield b"".join(map(known.__getitem__, text))
+
+    def _encoded(self, parts: set[str]) -> Iterator[tuple[str, bytes]]:
+        plain, single = [], []
+        for part in parts:
+            (plain if part.lower().isalpha() else single).append(part)
         for at in range(0, len(plain), WORDS_TOGETHER):
             words = plain[at : at + WORDS_TOGETHER]
             [found] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
@@ -85,13 +101,17 @@ class WordTokenizer:
         found = self._tokenizer.encode_batch_fast(single, add_special_tokens=False)
         yield from ((p, array("I", e.ids).tobytes()) for p, e in zip(single, found, strict=True))
 
-    @staticmethod
-    def _parts(word: str) -> tuple[str, ...]:
+    def _parts(self, word: str) -> tuple[str, ...]:
         """A word and the punctuation after it: tokens do not span those either.
 
+        If the tokenizer ignores case, ASCII words are given in lower case.
         A word whose lower case has marks besides letters and digits stays whole:
         a mark at its end belongs to the punctuation.
         """
+        if self._folds_case and word.isascii():
+            word = word.lower()
+        if word.isalpha():
+            return (word,)
         match = PUNCTUATED.fullmatch(word)
         return match.groups() if match and match[1].lower().isalnum() else (word,)
 

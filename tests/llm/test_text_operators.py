@@ -344,3 +344,20 @@ def test_word_tokenizer_equals_the_library_on_random_texts():
     texts += ["İ. İ, Xİ!", "it's don't we'll", "<|endoftext|> a<|startoftext|>b", "the cat's 12 3a a3"]
     for text, ids in zip(texts, words.encode(texts), strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
+
+
+def test_new_words_of_many_texts_are_encoded_together():
+    class Counted:
+        def __init__(self, tokenizer):
+            self.tokenizer, self.calls = tokenizer, 0
+
+        def encode_batch_fast(self, *args, **options):
+            self.calls += 1
+            return self.tokenizer.encode_batch_fast(*args, **options)
+
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        words = packing.WordTokenizer(file.read())
+    words._tokenizer = counted = Counted(words._tokenizer)
+    letters = "abcdefghij"
+    found = list(words.encode([f"{a}{b}x {b}{a}y." for a in letters for b in letters]))  # made-up words
+    assert len(found) == 100 and counted.calls <= 2
