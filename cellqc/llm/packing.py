@@ -14,10 +14,11 @@ packed separately. An empty table gives no pieces.
 from __future__ import annotations
 
 import os
-import re
 from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from itertools import product
+from string import ascii_lowercase, punctuation
 
 import numpy as np
 import pandas as pd
@@ -33,13 +34,29 @@ ITEMS_PER_GROUP = 20_000
 KNOWN_WORDS = 1_000_000  # words a worker remembers before it starts anew
 WORDS_TOGETHER = 2000
 LETTERS_TOGETHER = 500_000  # length of the texts whose new words are encoded at once
-PUNCTUATED = re.compile(r"([^\W_]+)([!-&(-/:-@\[-`{-~]+)")
+MARKS = punctuation.replace("'", "")
 
 
 def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def _for_plain_words(spec: str):
+    """The tokenizer without the steps that leave words of the letters a to z as they are; None if it changes them."""
+    from tokenizers import Tokenizer, normalizers, pre_tokenizers
+
+    tokenizer = Tokenizer.from_str(spec)
+    words = [ascii_lowercase, *map("".join, product(ascii_lowercase, repeat=2))]
+    text = " ".join(words)
+    if tokenizer.normalizer is not None and tokenizer.normalizer.normalize_str(text) != text:
+        return None
+    if tokenizer.pre_tokenizer is None or [w for w, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] != words:
+        return None
+    tokenizer.normalizer, tokenizer.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.WhitespaceSplit()
+    tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
 class WordTokenizer:
     """Token ids as little-endian bytes, for tokenizers whose tokens never span white space.
 
@@ -53,6 +70,7 @@ class WordTokenizer:
 
         self._tokenizer = Tokenizer.from_str(spec)
         self._tokenizer.encode_special_tokens = True
+        self._letters = _for_plain_words(spec) or self._tokenizer
         self._known: dict[str, bytes] = {}
         normalizer = self._tokenizer.normalizer
         self._folds_case = normalizer is not None and normalizer.normalize_str("Aa") == "aa"
@@ -85,19 +103,23 @@ class WordTokenizer:
             yield b"".join(map(known.__getitem__, text))
 
     def _encoded(self, parts: set[str]) -> Iterator[tuple[str, bytes]]:
-        plain, single = [], []
+        ascii_words, plain, single = [], [], []
         for part in parts:
-            (plain if part.lower().isalpha() else single).append(part)
-        for at in range(0, len(plain), WORDS_TOGETHER):
-            words = plain[at : at + WORDS_TOGETHER]
-            [found] = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
-            ids = np.array(found.ids, "<u4")
-            stops = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
-            if len(stops) != len(words):
-                single += words
-                continue
-            data = ids.tobytes()
-            yield from ((w, data[i:j]) for w, i, j in zip(words, [0, *stops], stops))
+            if part.isascii() and part.isalpha() and part.islower():
+                ascii_words.append(part)
+            else:
+                (plain if part.lower().isalpha() else single).append(part)
+        for tokenizer, together in ((self._letters, ascii_words), (self._tokenizer, plain)):
+            for at in range(0, len(together), WORDS_TOGETHER):
+                words = together[at : at + WORDS_TOGETHER]
+                [found] = tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
+                ids = np.array(found.ids, "<u4")
+                stops = ((np.flatnonzero(self._ends_word[ids]) + 1) * 4).tolist()
+                if len(stops) != len(words):
+                    single += words
+                    continue
+                data = ids.tobytes()
+                yield from zip(words, map(data.__getitem__, map(slice, [0, *stops], stops)))
         found = self._tokenizer.encode_batch_fast(single, add_special_tokens=False)
         yield from ((p, array("I", e.ids).tobytes()) for p, e in zip(single, found, strict=True))
 
@@ -112,8 +134,8 @@ class WordTokenizer:
             word = word.lower()
         if word.isalpha():
             return (word,)
-        match = PUNCTUATED.fullmatch(word)
-        return match.groups() if match and match[1].lower().isalnum() else (word,)
+        stem = word.rstrip(MARKS)
+        return (stem, word[len(stem) :]) if len(stem) < len(word) and stem.isalnum() and stem.lower().isalnum() else (word,)
 
 
 _tokenizers: dict[int, WordTokenizer] = {}

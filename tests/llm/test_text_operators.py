@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 import re
 import zlib
@@ -346,6 +347,19 @@ def test_word_tokenizer_equals_the_library_on_random_texts():
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, text
 
 
+def test_plain_words_skip_the_steps_that_leave_them_as_they_are():
+    with open(packing.default_tokenizer(), encoding="utf-8") as file:
+        spec = file.read()
+    words = packing.WordTokenizer(spec)
+    rng = random.Random(4)
+    made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(1, 15))) for _ in range(3000)]
+    whole = words._tokenizer.encode(" ".join(made_up), add_special_tokens=False).ids
+    assert words._letters is not words._tokenizer
+    assert np.frombuffer(next(words.encode([" ".join(made_up)])), "<u4").tolist() == whole
+    # a tokenizer that changes such words keeps its steps
+    assert packing._for_plain_words(json.dumps(json.loads(spec) | {"normalizer": {"type": "Replace", "pattern": {"String": "q"}, "content": "k"}})) is None
+
+
 def test_new_words_of_many_texts_are_encoded_together():
     class Counted:
         def __init__(self, tokenizer):
@@ -357,7 +371,7 @@ def test_new_words_of_many_texts_are_encoded_together():
 
     with open(packing.default_tokenizer(), encoding="utf-8") as file:
         words = packing.WordTokenizer(file.read())
-    words._tokenizer = counted = Counted(words._tokenizer)
+    words._tokenizer = words._letters = counted = Counted(words._tokenizer)
     letters = "abcdefghij"
     found = list(words.encode([f"{a}{b}x {b}{a}y." for a in letters for b in letters]))  # made-up words
     assert len(found) == 100 and counted.calls <= 2
