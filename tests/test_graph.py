@@ -50,6 +50,19 @@ def test_knn_is_exact_for_thousands_of_points_and_many_equal_ones(spark):
         assert got[i].tolist() == np.argsort(d, kind="stable")[:k].tolist()
 
 
+def test_knn_is_exact_for_groups_of_a_few_leaves(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAF", 500)
+    rng = np.random.default_rng(9)
+    n, k = 2400, 15
+    x = rng.normal(size=(n, 20))
+    df = spark.createDataFrame(pd.DataFrame({"sample_id": "S", "barcode": np.arange(n), "vec": list(x)}))
+    got = knn(df, k=k).toPandas().sort_values(["src", "rank"])["dst"].to_numpy().reshape(n, k)
+    squares = (x**2).sum(1)
+    distances = squares[:, None] + squares - 2 * x @ x.T
+    np.fill_diagonal(distances, np.inf)
+    assert (got == np.argsort(distances, axis=1)[:, :k]).all()
+
+
 def test_knn_finds_nearly_all_neighbours_of_groups_with_many_leaves(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LEAF", 1000)
     rng = np.random.default_rng(6)
